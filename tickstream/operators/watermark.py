@@ -1,0 +1,72 @@
+"""Event-time watermark of a micro-batch stream, evaluated over stored records.
+
+A stream that takes input every ``batch`` interval and keeps a watermark of ``delay``
+behaves as follows: batch b holds the records whose arrival time lies in the b-th
+interval from the epoch; its watermark is the largest event time counted in earlier
+batches minus ``delay``; a record adds to a window only if that window ends after the
+watermark, otherwise the stream drops it for that window. ``mark_late`` computes, for
+every (record, window) pair, whether the live stream would have dropped it, so stored
+history gives exactly the stream's final output and its late-drop counts.
+
+The watermark table has one row per batch interval that received records, so its size
+is bounded by the time span covered (about 105,000 rows for a year of 5-minute
+batches), not by the data volume. Its running maximum is the only step over all
+batches; the join back to the records is an equi-join on the batch number, which
+adaptive execution broadcasts after measuring the table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickstream.operators.totals import duration_seconds, windowed
+
+
+def batch_number(arrival_col: str, batch: str | int) -> F.Column:
+    """Index of the batch interval from the epoch that an arrival time falls in."""
+    us = duration_seconds(batch) * 1_000_000
+    return F.floor(F.unix_micros(F.col(arrival_col)) / F.lit(us))
+
+
+def batch_watermarks(
+    ticks: DataFrame,
+    batch: str | int = "5 minutes",
+    delay: str | int = "2 minutes",
+    arrival_col: str = "arrival_ts",
+    time_col: str = "ts",
+) -> DataFrame:
+    """Watermark in force in each batch: batch_id, watermark (NULL before any event time)."""
+    per_batch = ticks.groupBy(batch_number(arrival_col, batch).alias("batch_id")).agg(
+        F.max(time_col).alias("max_ts")
+    )
+    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    delay_s = duration_seconds(delay)
+    return per_batch.select(
+        "batch_id",
+        (F.max("max_ts").over(earlier) - F.make_interval(secs=F.lit(delay_s))).alias("watermark"),
+    )
+
+
+def mark_late(
+    ticks: DataFrame,
+    window: str | int = "10 minutes",
+    slide: str | int | None = "5 minutes",
+    batch: str | int = "5 minutes",
+    delay: str | int = "2 minutes",
+    arrival_col: str = "arrival_ts",
+    time_col: str = "ts",
+) -> DataFrame:
+    """Ticks with an event time, one row per window, with a boolean ``late`` column.
+
+    ``late`` is true when the window ends at or before the watermark of the tick's
+    batch. Keeps the ``window`` struct for aggregation.
+    """
+    counted = ticks.where(F.col(time_col).isNotNull() & F.col(arrival_col).isNotNull())
+    marks = batch_watermarks(counted, batch, delay, arrival_col, time_col)
+    placed = windowed(counted, window, slide, time_col).withColumn(
+        "batch_id", batch_number(arrival_col, batch)
+    )
+    joined = placed.join(marks, "batch_id", "left")
+    late = F.coalesce(F.col("window.end") <= F.col("watermark"), F.lit(False))
+    return joined.withColumn("late", late).drop("batch_id", "watermark")
