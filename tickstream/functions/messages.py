@@ -43,9 +43,11 @@ _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # producers but not JSON; quoting them lets the document parse, so the field is then
 # reported as a bad number instead of the whole message as not JSON.
 _NON_FINITE_TOKEN = r"([:\[,][ \t\r\n]*)(-?Infinity|NaN)(?=[ \t\r\n]*[,}\]])"
-# A JSON object as text: first and last non-blank characters are braces.
-_OBJECT_START = r"^[ \t\r\n]*\{"
+# The last non-blank character of a JSON object's text; text after it is not JSON.
 _OBJECT_END = r"\}[ \t\r\n]*$"
+# Shapes the document and its priceData object are cast to.
+_MESSAGE_SHAPE = "struct<symbol string, count variant, timestamp string, priceData variant>"
+_PRICE_SHAPE = "struct<" + ", ".join(f"{f} string" for f in PRICE_FIELDS) + ">"
 
 _INT_MAX = 2147483647
 _INF = float("inf")
@@ -60,16 +62,15 @@ def _type_of(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _price_value(raw: Column) -> Column:
-    """Value of one priceData field: 0.0 when absent or null, NULL when not a number."""
-    kind = _type_of(raw)
-    as_text = F.try_variant_get(raw, "$", "string")
-    numeric_kind = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-    return (
-        F.when(raw.isNull() | (kind == "VOID"), F.lit(0.0))
-        .when(numeric_kind, F.try_variant_get(raw, "$", "double"))
-        .when((kind == "STRING") & as_text.rlike(_DECIMAL_TEXT), as_text.try_cast("double"))
-    )
+def _price_value(text: Column) -> Column:
+    """Value of one priceData field given as text: 0.0 when absent or null, NULL when bad.
+
+    A field is read as the text of its JSON value: a number gives its digits, a
+    string its content, a boolean, object or array its JSON. Both a finite number and
+    a string holding a finite decimal number pass the same decimal pattern; anything
+    else, NaN and Infinity included, gives NULL.
+    """
+    return F.when(text.isNull(), F.lit(0.0)).when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
 
 
 def parse_message_time(text: Column) -> Column:
@@ -107,41 +108,36 @@ def decode_messages(df: DataFrame, text_col: str = "text") -> DataFrame:
         ),
     )
     doc = F.col("_doc")
-    # priceData as a map is NULL when it is absent, null or not an object. The six
-    # fields go through one lambda, so their checks are generated once, not six times.
-    staged = staged.withColumns(
-        {
-            "_pd": F.try_variant_get(doc, "$.priceData", "map<string,variant>"),
-            "_cnt": F.try_variant_get(doc, "$.count", "variant"),
-        }
-    )
-    pd, cnt = F.col("_pd"), F.col("_cnt")
-
-    is_object = text.rlike(_OBJECT_START) & text.rlike(_OBJECT_END)
-    cnt_kind = _type_of(cnt)
+    # One cast of the document to the message shape, and one of priceData to its six
+    # fields as text: each is NULL when that part is not a JSON object.
+    staged = staged.withColumn("_top", F.try_variant_get(doc, "$", _MESSAGE_SHAPE))
+    staged = staged.withColumn("_pd", F.try_variant_get(F.col("_top.priceData"), "$", _PRICE_SHAPE))
+    cnt = F.col("_top.count")
     cnt_value = F.try_variant_get(cnt, "$", "bigint")
     count_ok = (
         cnt.isNull()
-        | (cnt_kind == "VOID")
-        | ((cnt_kind == "BIGINT") & cnt_value.between(0, _INT_MAX))
+        | F.is_variant_null(cnt)
+        | ((_type_of(cnt) == "BIGINT") & cnt_value.between(0, _INT_MAX))
     )
-    fields = F.array(*[F.lit(f) for f in PRICE_FIELDS])
     staged = staged.withColumns(
         {
-            "_object": is_object,
             "_count_ok": count_ok,
             "_count": cnt_value,
-            "_values": F.transform(fields, lambda f: _price_value(F.try_element_at(pd, f))),
+            **{f"_v_{f}": _price_value(F.col(f"_pd.{f}")) for f in PRICE_FIELDS},
         }
     )
-    numbers_ok = F.forall("_values", lambda v: v.isNotNull() & _finite(v))
+    numbers_ok = F.lit(True)
+    for f in PRICE_FIELDS:
+        v = F.col(f"_v_{f}")
+        numbers_ok = numbers_ok & v.isNotNull() & _finite(v)
 
+    top = F.col("_top")
     reason = (
         F.when(text.isNull(), F.lit(NULL_VALUE))
         .when(doc.isNull(), F.lit(NOT_JSON))
-        .when(~F.col("_object") & _type_of(doc).startswith("OBJECT"), F.lit(NOT_JSON))
-        .when(~F.col("_object"), F.lit(NOT_OBJECT))
-        .when(pd.isNull(), F.lit(NO_PRICE_DATA))
+        .when(top.isNull(), F.lit(NOT_OBJECT))
+        .when(~text.rlike(_OBJECT_END), F.lit(NOT_JSON))
+        .when(F.col("_pd").isNull(), F.lit(NO_PRICE_DATA))
         .when(~F.col("_count_ok"), F.lit(BAD_COUNT))
         .when(~numbers_ok, F.lit(BAD_NUMBER))
     )
@@ -153,17 +149,16 @@ def decode_messages(df: DataFrame, text_col: str = "text") -> DataFrame:
 
     out = staged.withColumns(
         {
-            "symbol": keep(F.try_variant_get(doc, "$.symbol", "string")),
-            "ts": keep(parse_message_time(F.try_variant_get(doc, "$.timestamp", "string"))),
+            "symbol": keep(F.col("_top.symbol")),
+            "ts": keep(parse_message_time(F.col("_top.timestamp"))),
             "count": keep(F.coalesce(F.col("_count").cast("int"), F.lit(1))),
             **{
-                f: keep(F.abs(v) if f == "volume" else v)
-                for i, f in enumerate(PRICE_FIELDS)
-                for v in [F.col("_values")[i]]
+                f: keep(F.abs(F.col(f"_v_{f}")) if f == "volume" else F.col(f"_v_{f}"))
+                for f in PRICE_FIELDS
             },
         }
     )
-    helpers = ["_doc", "_pd", "_cnt", "_object", "_count_ok", "_count", "_values"]
+    helpers = ["_doc", "_top", "_pd", "_count_ok", "_count", *[f"_v_{f}" for f in PRICE_FIELDS]]
     return out.drop(*helpers)
 
 

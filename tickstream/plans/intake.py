@@ -28,17 +28,31 @@ DECODED_LINE_COLUMNS = (*LINE_KEY, "arrival_ts", *TICK_COLUMNS, "reject_reason")
 _BOM = "\ufeff"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before CPU-heavy decoding when the scan has few splits.
+
+    Decoding JSON costs far more than reading it, so a source with fewer splits than
+    the session's default parallelism (a small or unsplittable file) would leave cores
+    idle. Only then are rows dealt round-robin into that many partitions; a large input
+    already has more splits than cores and is decoded where it is read, with no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def decoded_records(
     records: DataFrame, topics: Sequence[str] | None = DEFAULT_TOPICS
 ) -> DataFrame:
     """One row per distinct broker record with its tick fields or reject reason.
 
+    Copies of a record are removed after the decode, so the shuffle carries typed
+    columns, and later filters stay above it instead of re-running the JSON parse.
     ``records`` has the broker layout (topic, partition, offset, timestamp, value).
     ``topics=None`` keeps every topic. ``arrival_ts`` is the record timestamp.
     """
     picked = records if topics is None else records.where(F.col("topic").isin(list(topics)))
     decoded = decode_records(
-        picked.select(*RECORD_KEY, F.col("timestamp").alias("arrival_ts"), "value")
+        spread(picked.select(*RECORD_KEY, F.col("timestamp").alias("arrival_ts"), "value"))
     )
     return decoded.select(*DECODED_RECORD_COLUMNS).dropDuplicates(list(RECORD_KEY))
 
@@ -85,12 +99,16 @@ def decoded_lines(lines: DataFrame) -> DataFrame:
     """One row per non-blank landed line with its tick fields or reject reason.
 
     ``arrival_ts`` is the file's modification time. Blank lines (after removing a
-    trailing carriage return and a leading byte-order mark) give no row.
+    trailing carriage return and a leading byte-order mark) give no row. A line is
+    identified by (path, line_no); deduplicating on it after the decode also ends the
+    decode's stage there, so filters of later steps are not pushed into the decode
+    and evaluated with their own copy of the JSON parse.
     """
-    cleaned = lines.select(
+    cleaned = spread(lines).select(
         *LINE_KEY, F.col("modified").alias("arrival_ts"), clean_line().alias("_text")
     ).where(~is_blank(F.col("_text")))
-    return decode_messages(cleaned, "_text").select(*DECODED_LINE_COLUMNS)
+    decoded = decode_messages(cleaned, "_text").select(*DECODED_LINE_COLUMNS)
+    return decoded.dropDuplicates(list(LINE_KEY))
 
 
 def file_intake_report(lines: DataFrame) -> DataFrame:
@@ -100,7 +118,7 @@ def file_intake_report(lines: DataFrame) -> DataFrame:
     counts are plain counts in one aggregation by path.
     """
     text = clean_line()
-    staged = lines.select(
+    staged = spread(lines).select(
         "path",
         "modified",
         "line_no",
