@@ -27,6 +27,8 @@ from tickstream.operators.totals import (
     abs_volume,
     bar_count,
     duration_seconds,
+    flatten_window,
+    windowed,
     windowed_totals,
 )
 
@@ -90,9 +92,13 @@ def profit_ranking(
 def interval_volumes(
     ticks: DataFrame, interval: str | int = "5 minutes", time_col: str = "ts"
 ) -> DataFrame:
-    """Traded volume (sum of absolute volume; count does not weight it) per interval."""
-    totals = windowed_totals(ticks, interval, None, time_col)
-    return totals.select(*WINDOW, "symbol", F.col("sum_volume").alias("total_volume"))
+    """Traded volume (sum of absolute volume; count does not weight it) per interval.
+
+    Needs only symbol, the time column and volume.
+    """
+    placed = windowed(ticks, interval, None, time_col)
+    sums = placed.groupBy("window", "symbol").agg(F.sum(abs_volume()).alias("total_volume"))
+    return flatten_window(sums, interval, None)
 
 
 def volume_ranking(

@@ -23,7 +23,7 @@ from tickstream.operators.totals import normalize_ticks as _normalize
 from tickstream.operators.totals import sliding_totals as _sliding
 from tickstream.operators.totals import tick_totals as _tick_totals
 from tickstream.operators.totals import tumbling_totals as _tumbling
-from tickstream.plans import analytics, intake, jobs, progress, snapshots
+from tickstream.plans import analytics, intake, jobs, models, preview, progress, snapshots
 from tickstream.session import shared_dir
 from tickstream.sources import tables
 
@@ -307,3 +307,18 @@ def merge_snapshots(spark: SparkSession, base_dir: str, program: str = "profit")
 def snapshot_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = tables.read_snapshot_lines(spark, base_dir).where(F.col("program") == "sma")
     return snapshots.snapshot_drift(stored.select("folder", "line_no", "line"), analytics.sma(_ticks(spark, base_dir)))
+
+
+# --------------------------------------------------------------- models, preview
+
+
+def volume_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.volume_forecast(_ticks(spark, base_dir))
+
+
+def next_window_profit_sign(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.next_window_profit_sign(_ticks(spark, base_dir))
+
+
+def console_preview(spark: SparkSession, base_dir: str, program: str = "profit") -> DataFrame:
+    return preview.console_preview(_records(spark, base_dir), program)
