@@ -157,3 +157,20 @@ def test_encode_then_decode_gives_normalized_tick(spark):
     assert back[0].symbol == "BTC" and back[0].volume == 18474.365 and back[0].total == 0.0
     assert back[0].ts.replace(tzinfo=None).isoformat() == "2025-06-02T01:33:07"
     assert back[1].symbol is None and back[1]["count"] == 1 and back[1].high == 1e-4 and back[1].low == 1e7
+
+
+def test_bad_timestamp_is_rejected_on_event_time_only(spark):
+    from tickstream.plans import jobs
+    from tickstream.plans.intake import decoded_records, reject_summary
+
+    msgs = [GOOD, GOOD.replace("2019-05-14 09:43:00", "x")]
+    recs = _records(spark, msgs).where("offset < 2").withColumn(
+        "timestamp", F.to_timestamp(F.lit("2019-05-14 10:00:00"))
+    )
+    decoded = decoded_records(recs)
+    summary = {(r.topic, r.reject_reason): r.records for r in reject_summary(decoded).collect()}
+    assert summary == {("px.bars.live", "bad_timestamp"): 1}
+    arrival = jobs.sma_job(decoded).collect()
+    assert sorted(r.n for r in arrival) == [2, 2]
+    event = jobs.stream_sma(decoded).collect()
+    assert sorted(r.n for r in event) == [1, 1]

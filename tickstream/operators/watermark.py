@@ -4,15 +4,16 @@ A stream that takes input every ``batch`` interval and keeps a watermark of ``de
 behaves as follows: batch b holds the records whose arrival time lies in the b-th
 interval from the epoch; its watermark is the largest event time counted in earlier
 batches minus ``delay``; a record adds to a window only if that window ends after the
-watermark, otherwise the stream drops it for that window. ``mark_late`` computes, for
-every (record, window) pair, whether the live stream would have dropped it, so stored
-history gives exactly the stream's final output and its late-drop counts.
-
-The watermark table has one row per batch interval that received records, so its size
-is bounded by the time span covered (about 105,000 rows for a year of 5-minute
-batches), not by the data volume. Its running maximum is the only step over all
-batches; the join back to the records is an equi-join on the batch number, which
-adaptive execution broadcasts after measuring the table.
+watermark, otherwise the stream drops it for that window.
+
+Whether a record is late depends only on its batch and its window, so the records are
+first aggregated per (batch, window, symbol), together with each group's largest event
+time, in one pass with map-side combining. The watermarks come from that much smaller
+table: one row per batch interval that received records, so its size is bounded by the
+time span covered (about 105,000 rows for a year of 5-minute batches), not by the data
+volume. Its running maximum is the only step over all batches. The join back is an
+equi-join on the batch number, which adaptive execution broadcasts after measuring the
+table; the aggregated table is computed once and its shuffle reused by both branches.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstream.operators.totals import duration_seconds, windowed
+from tickstream.operators.totals import duration_seconds, total_aggregates, windowed
+
+_SUMS = ("n", "sum_total", "sum_open", "sum_high", "sum_low", "sum_close", "sum_volume")
 
 
 def batch_number(arrival_col: str, batch: str | int) -> F.Column:
@@ -29,44 +32,57 @@ def batch_number(arrival_col: str, batch: str | int) -> F.Column:
     return F.floor(F.unix_micros(F.col(arrival_col)) / F.lit(us))
 
 
-def batch_watermarks(
+def batch_window_totals(
     ticks: DataFrame,
-    batch: str | int = "5 minutes",
-    delay: str | int = "2 minutes",
+    window: str | int = 10,
+    slide: str | int | None = 5,
+    batch: str | int = 5,
     arrival_col: str = "arrival_ts",
     time_col: str = "ts",
+    keys: tuple[str, ...] = ("symbol",),
 ) -> DataFrame:
-    """Watermark in force in each batch: batch_id, watermark (NULL before any event time)."""
-    per_batch = ticks.groupBy(batch_number(arrival_col, batch).alias("batch_id")).agg(
-        F.max(time_col).alias("max_ts")
+    """Totals per (batch, window, key) of ticks with an event and an arrival time.
+
+    Columns: batch_id, window, keys, n and the six sums, records (rows), max_ts.
+    """
+    counted = ticks.where(F.col(time_col).isNotNull() & F.col(arrival_col).isNotNull())
+    placed = windowed(counted, window, slide, time_col).withColumn(
+        "batch_id", batch_number(arrival_col, batch)
+    )
+    return placed.groupBy("batch_id", "window", *keys).agg(
+        *total_aggregates(),
+        F.count(F.lit(1)).alias("records"),
+        F.max(time_col).alias("max_ts"),
     )
+
+
+def batch_watermarks(parts: DataFrame, delay: str | int = 2) -> DataFrame:
+    """Watermark in force in each batch: batch_id, watermark (NULL before any event time)."""
+    per_batch = parts.groupBy("batch_id").agg(F.max("max_ts").alias("max_ts"))
     earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    delay_s = duration_seconds(delay)
     return per_batch.select(
         "batch_id",
-        (F.max("max_ts").over(earlier) - F.make_interval(secs=F.lit(delay_s))).alias("watermark"),
+        (F.max("max_ts").over(earlier) - F.make_interval(secs=F.lit(duration_seconds(delay)))).alias("watermark"),
     )
 
 
-def mark_late(
-    ticks: DataFrame,
-    window: str | int = "10 minutes",
-    slide: str | int | None = "5 minutes",
-    batch: str | int = "5 minutes",
-    delay: str | int = "2 minutes",
-    arrival_col: str = "arrival_ts",
-    time_col: str = "ts",
-) -> DataFrame:
-    """Ticks with an event time, one row per window, with a boolean ``late`` column.
+def mark_late(parts: DataFrame, delay: str | int = 2) -> DataFrame:
+    """Add ``late``: the group's window ends at or before the watermark of its batch."""
+    joined = parts.join(batch_watermarks(parts, delay), "batch_id", "left")
+    late = F.coalesce(F.col("window.end") <= F.col("watermark"), F.lit(False))
+    return joined.withColumn("late", late).drop("watermark")
 
-    ``late`` is true when the window ends at or before the watermark of the tick's
-    batch. Keeps the ``window`` struct for aggregation.
-    """
-    counted = ticks.where(F.col(time_col).isNotNull() & F.col(arrival_col).isNotNull())
-    marks = batch_watermarks(counted, batch, delay, arrival_col, time_col)
-    placed = windowed(counted, window, slide, time_col).withColumn(
-        "batch_id", batch_number(arrival_col, batch)
+
+def on_time_totals(marked: DataFrame, keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
+    """Totals per window and key over the groups the stream kept (``window`` struct kept)."""
+    kept = marked.where(~F.col("late"))
+    return kept.groupBy("window", *keys).agg(
+        *[F.sum(c).alias(c) for c in _SUMS]
+    ).withColumn("n", F.col("n").cast("bigint"))
+
+
+def late_counts(marked: DataFrame, keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
+    """Records dropped per window and key (a record late for two windows counts in both)."""
+    return marked.where(F.col("late")).groupBy("window", *keys).agg(
+        F.sum("records").cast("bigint").alias("dropped")
     )
-    joined = placed.join(marks, "batch_id", "left")
-    late = F.coalesce(F.col("window.end") <= F.col("watermark"), F.lit(False))
-    return joined.withColumn("late", late).drop("batch_id", "watermark")

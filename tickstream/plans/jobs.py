@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from tickstream.operators.means import mean_of, ohlc_means, with_profit
 from tickstream.operators.ranking import rank_within, top_within
-from tickstream.operators.totals import bar_count, duration_seconds, placed_totals, windowed
-from tickstream.operators.watermark import mark_late
+from tickstream.operators.totals import bar_count, duration_seconds, flatten_window, windowed
+from tickstream.operators.watermark import batch_window_totals, late_counts, mark_late, on_time_totals
 from tickstream.plans import analytics
-from tickstream.plans.intake import accepted
+from tickstream.plans.intake import accepted, decoded_records
+from tickstream.session import materialize
+from tickstream.sources.tables import DEFAULT_TOPICS
 
 WINDOW = ("window_start", "window_end")
 PROGRAMS = ("sma", "profit", "volume")
@@ -96,21 +98,22 @@ def run_program(
 
 
 def replay_range(
-    decoded: DataFrame,
+    records: DataFrame,
     start: datetime,
     end: datetime,
     window: str | int = 10,
     slide: str | int = 5,
+    topics=DEFAULT_TOPICS,
 ) -> DataFrame:
-    """The profit job's rows for windows starting in [start, end), from all records.
+    """The profit job's rows for windows starting in [start, end), from broker records.
 
     Only records that can fall in those windows (arrival in [start, end + window)) are
-    aggregated; the filter reaches the scan as a pushed predicate.
+    decoded; the time filter is applied to the raw records, so it reaches the scan.
     """
     reach = F.lit(end) + F.make_interval(secs=F.lit(duration_seconds(window)))
+    near = records.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < reach))
     window_ok = (F.col("window_start") >= F.lit(start)) & (F.col("window_start") < F.lit(end))
-    near = decoded.where((F.col("arrival_ts") >= F.lit(start)) & (F.col("arrival_ts") < reach))
-    return profit_job(near, window, slide).where(window_ok)
+    return profit_job(decoded_records(near, topics), window, slide).where(window_ok)
 
 
 def event_vs_arrival_sma(
@@ -151,8 +154,8 @@ def event_vs_arrival_sma(
 def _stream_totals(
     decoded: DataFrame, window: str | int, slide: str | int | None, batch: str | int, delay: str | int
 ) -> DataFrame:
-    marked = mark_late(accepted(decoded), window, slide, batch, delay)
-    return placed_totals(marked.where(~F.col("late")), window, slide)
+    parts = materialize(batch_window_totals(accepted(decoded), window, slide, batch))
+    return flatten_window(on_time_totals(mark_late(parts, delay)), window, slide)
 
 
 def stream_sma(
@@ -225,10 +228,8 @@ def late_drops(
     A record late for two windows counts in both. Columns: window_start, window_end,
     symbol, dropped.
     """
-    marked = mark_late(accepted(decoded), window, slide, batch, delay)
-    dropped = marked.where(F.col("late")).groupBy("window", "symbol").agg(
-        F.count(F.lit(1)).alias("dropped")
-    )
+    parts = materialize(batch_window_totals(accepted(decoded), window, slide, batch))
+    dropped = late_counts(mark_late(parts, delay))
     return dropped.select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),

@@ -203,7 +203,7 @@ REPLAY_TO = datetime(2025, 6, 3, 6, 0, tzinfo=UTC)
 def replay_range(
     spark: SparkSession, base_dir: str, start: datetime = REPLAY_FROM, end: datetime = REPLAY_TO
 ) -> DataFrame:
-    return jobs.replay_range(_records(spark, base_dir), start, end)
+    return jobs.replay_range(tables.read_broker_records(spark, base_dir), start, end)
 
 
 def event_vs_arrival_sma(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for a session that runs these jobs. UTC is the zone of message timestamps;
 # the library itself never depends on the session zone, but printed timestamps then
@@ -37,3 +37,18 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return "/".join([base.rstrip("/"), *parts])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder, for plans that use it twice.
+
+    Spark cannot share one computation between two branches of a plan that prune it
+    differently, so an expensive intermediate (decoded and aggregated records) would be
+    computed once per branch. Checkpointing it runs it once, keeps it safe from lost
+    executors and cuts the lineage. Without a checkpoint folder the plan is returned
+    unchanged and simply computed twice.
+    """
+    spark = df.sparkSession
+    if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
+        return df
+    return df.checkpoint(eager=True)

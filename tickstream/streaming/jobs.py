@@ -53,6 +53,15 @@ class Program:
             self.quarantine.processAllAvailable()
 
 
+def with_arrival_time(df: DataFrame, col: str = "arrival_ts") -> DataFrame:
+    """Stamp rows with the time their micro-batch ran, for sources that carry no time.
+
+    Windows on this column follow processing time, so no row is ever late; a replay of
+    the same input gives other windows, so prefer a stored arrival time when there is one.
+    """
+    return df.withColumn(col, F.current_timestamp())
+
+
 def decode_record_stream(records: DataFrame) -> DataFrame:
     """Broker records (topic, partition, offset, timestamp, value) decoded, raw value kept."""
     return decode_records(
