@@ -52,8 +52,8 @@ def test_write_one_file_per_window_and_replace_only_rewritten(spark, tmp_path):
     assert folders == ["window_end_ms=1704067800000", "window_end_ms=1704068100000"]
     for f in folders:
         assert len([x for x in os.listdir(os.path.join(path, f)) if x.startswith("part-")]) == 1
-    back = read_snapshot_store(spark, path).where("folder = '1704067800000'").orderBy("line_no").collect()
-    assert [r.line for r in back] == ["(A,1.0)", "(B,2.0)", "(null,3.0)"]
+    back = read_snapshot_store(spark, path).where("folder = '1704067800000'").collect()
+    assert sorted((r.line_no, r.line) for r in back) == [(1, "(A,1.0)"), (2, "(B,2.0)"), (3, "(null,3.0)")]
     untouched = os.path.join(path, "window_end_ms=1704068100000")
     before = sorted(os.listdir(untouched))
     write_snapshots(result(spark, [("2024-01-01 00:10:00", "C", 9.0)]), path, "sma_close")
@@ -101,3 +101,33 @@ def test_parse_lines_keeps_commas_in_symbols(spark):
     df = spark.createDataFrame([("(A,B,1.0)",)], "line string")
     r = parse_lines(df).first()
     assert (r.symbol, r.value) == ("A,B", 1.0)
+
+
+def test_backfill_writes_ranked_lines_in_order(spark, tmp_path):
+    from tickstream.plans.snapshots import backfill_snapshots
+
+    rows = []
+    for i, sym in enumerate(["D", "A", "C", "B", None]):
+        for minute in (1, 6):
+            rows.append((sym, f"2024-01-01 00:0{minute}:00", 1, 0.0, 10.0, 11.0, 9.0, 10.0 + (i % 3), float(10 * i - 20)))
+    ticks = spark.createDataFrame(
+        rows,
+        "symbol string, t string, count int, total double, open double, high double, low double, close double, volume double",
+    ).withColumn("ts", F.to_timestamp("t")).drop("t")
+    path = str(tmp_path / "backfill")
+    out = backfill_snapshots(spark, ticks, path).collect()
+    again = backfill_snapshots(spark, ticks, path).collect()
+    assert sorted(map(tuple, out), key=str) == sorted(map(tuple, again), key=str)
+    by_file = {}
+    for r in out:
+        by_file.setdefault((r.program, r.folder), []).append((r.line_no, r.symbol, r.value))
+    for (program, _), lines in by_file.items():
+        lines.sort()
+        assert [n for n, _, _ in lines] == list(range(1, len(lines) + 1))
+        if program in ("profit", "volume"):
+            keys = [(-v, s == "null", s) for _, s, v in lines]
+            assert keys == sorted(keys)
+        else:
+            syms = [s for _, s, _ in lines]
+            assert syms == sorted(syms, key=lambda s: (s == "null", s))
+    assert {p for p, _ in by_file} == {"sma", "profit", "volume"}

@@ -206,12 +206,13 @@ def test_landed_files_volume_job(spark, tmp_path):
     q = start_results("volume", decoded, out, ck, batch=5, time_col="arrival_ts", trigger={"availableNow": True})
     q.awaitTermination(120)
     got = lines_by_window(spark, out)
-    files = spark.read.option("wholetext", "true").text(str(landing)).select(
+    files = spark.read.text(str(landing), wholetext=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified"),
-        F.posexplode(F.split("value", "\n")).alias("pos", "line"),
-    )
+        "value",
+    ).select("path", "modified", F.posexplode(F.split("value", "\n")).alias("pos", "line"))
     lines = files.select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "modified")
+    assert lines.select("path", "line_no").distinct().count() == lines.count()
     batch = jobs.volume_job(decoded_lines(lines)).collect()
     want = {(int(r.window_end.timestamp() * 1000), r.symbol): r.total_volume for r in batch}
     latest = max(k[0] for k in want)

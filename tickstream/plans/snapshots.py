@@ -71,10 +71,9 @@ def read_snapshot_store(spark: SparkSession, path: str) -> DataFrame:
     into numbered lines.
     """
     files = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
+        spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "part-*")
-        .text(path)
+        .text(path, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file"), "value")
     )
     folder = F.regexp_extract(F.col("file"), r"/(?:" + FOLDER_COLUMN + r"=)?([^/=]+)/[^/]+$", 1)
