@@ -174,3 +174,36 @@ def test_bad_timestamp_is_rejected_on_event_time_only(spark):
     assert sorted(r.n for r in arrival) == [2, 2]
     event = jobs.stream_sma(decoded).collect()
     assert sorted(r.n for r in event) == [1, 1]
+
+
+def test_encode_law_on_stored_ticks(spark, data_dir):
+    from tickstream.operators.totals import normalize_ticks
+    from tickstream.plans.intake import decoded_records
+
+    ticks = spark.read.parquet(f"{data_dir}/sf0.01/ticks.parquet").where("ts is not null")
+    # Number the rows once and keep them, so both sides see the same ids.
+    base = encode_ticks(ticks)
+    numbered = base.rdd.zipWithIndex().map(lambda r: (*r[0], r[1]))
+    enc = spark.createDataFrame(numbered, base.schema.add("id", "long")).cache()
+    recs = enc.select(
+        F.lit("px.bars.live").alias("topic"),
+        F.lit(0).alias("partition"),
+        F.col("id").alias("offset"),
+        F.col("ts").alias("timestamp"),
+        F.col("message").cast("binary").alias("value"),
+    )
+    back = decoded_records(recs).select("offset", "symbol", "ts", "count", "total", "open", "high", "low", "close", "volume", "reject_reason")
+    want = normalize_ticks(enc).select(
+        F.col("id").alias("offset"),
+        "symbol",
+        F.timestamp_seconds(F.unix_seconds("ts")).alias("ts"),
+        "count", "total", "open", "high", "low", "close", "volume",
+    )
+    assert back.where("reject_reason is not null").count() == 0
+    cols = ["symbol", "ts", "count", "total", "open", "high", "low", "close", "volume"]
+    joined = back.alias("b").join(want.alias("w"), "offset")
+    same = F.lit(True)
+    for c in cols:
+        same = same & F.col(f"b.{c}").eqNullSafe(F.col(f"w.{c}"))
+    assert joined.count() == want.count() == back.count()
+    assert joined.where(~same).count() == 0

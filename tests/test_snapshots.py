@@ -131,3 +131,20 @@ def test_backfill_writes_ranked_lines_in_order(spark, tmp_path):
             syms = [s for _, s, _ in lines]
             assert syms == sorted(syms, key=lambda s: (s == "null", s))
     assert {p for p, _ in by_file} == {"sma", "profit", "volume"}
+
+
+def test_result_lines_read_back_exactly(spark, data_dir):
+    from tickstream.plans import analytics
+
+    ranked = analytics.profit_ranking(spark.read.parquet(f"{data_dir}/sf0.01/ticks.parquet"))
+    lines = analytics.result_lines(ranked, "profit").join(
+        ranked.select("window_end", "rank", "symbol", "profit"), ["window_end", "rank"]
+    )
+    back = lines.select(
+        "symbol", "profit", line_symbol(F.col("line")).alias("s"), line_value(F.col("line")).alias("v")
+    )
+    bad = back.where(
+        ~(F.coalesce(F.col("symbol"), F.lit("null")) == F.col("s"))
+        | ~F.col("v").eqNullSafe(F.col("profit"))
+    )
+    assert bad.count() == 0
