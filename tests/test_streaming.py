@@ -218,3 +218,80 @@ def test_landed_files_volume_job(spark, tmp_path):
     latest = max(k[0] for k in want)
     closed = {k: v for k, v in want.items() if k[0] < latest}
     assert closed and {k: got[k] for k in closed} == pytest.approx(closed)
+
+
+def test_file_program_quarantines_and_reads_each_file_once(spark, tmp_path):
+    from tickstream.streaming.jobs import start_file_program
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+
+    def drop(i, arrive, bars):
+        path = landing / f"drop-{i}.jsonl"
+        # Made-up landed file: CRLF lines, a blank line and a console line that must be quarantined.
+        path.write_text("\r\n".join(message(s, m, c) for s, m, c in bars) + "\r\n\n(A,{})\n")
+        t = (DAY + timedelta(minutes=arrive)).timestamp()
+        os.utime(path, (t, t))
+
+    out, qpath, ck = str(tmp_path / "out"), str(tmp_path / "q"), str(tmp_path / "ck")
+    for i, (arrive, bars) in enumerate(BATCHES[:2]):
+        drop(i, arrive, bars)
+    for upto in (2, 4):
+        for i in range(2, upto):
+            drop(i, *BATCHES[i])
+        prog = start_file_program("sma", read_landing(spark, str(landing), 1), out, qpath, ck,
+                                  trigger={"availableNow": True})
+        prog.results.awaitTermination(120)
+        prog.quarantine.awaitTermination(120)
+    quarantined = spark.read.parquet(qpath)
+    assert quarantined.count() == 4
+    assert {r.reject_reason for r in quarantined.collect()} == {"not_json"}
+    got = lines_by_window(spark, out)
+    assert got[(millis(5), "A")] == 10.0 and got[(millis(10), "A")] == 15.0
+
+
+def test_unknown_program_does_nothing(spark, tmp_path):
+    from tickstream.streaming.jobs import run
+
+    assert run(spark, "SMA", "nowhere:9092", "px.bars.live", 5, 10, 5, str(tmp_path / "o"),
+               str(tmp_path / "q"), str(tmp_path / "c")) is None
+    assert not any(tmp_path.iterdir())
+
+
+def test_starting_offsets_from_saved_progress(spark):
+    from tickstream.plans.progress import kafka_starting_offsets
+
+    rows = [
+        ("sma", "px.bars.live", 0, 1, 0, 10, "2024-01-01 00:05:00"),
+        ("sma", "px.bars.live", 0, 2, 10, 25, "2024-01-01 00:10:00"),
+        ("sma", "px.bars.live", 0, 2, 10, 25, "2024-01-01 00:10:00"),
+        ("sma", "px.bars.live", 0, 3, 25, 40, None),
+        ("sma", "px.bars.replay", 1, 3, 7, 9, None),
+        ("profit", "px.bars.live", 0, 9, 0, 99, "2024-01-01 00:10:00"),
+    ]
+    offsets = spark.createDataFrame(
+        rows, "query_name string, topic string, partition int, batch_id long, start_offset long, end_offset long, c string"
+    ).withColumn("committed_at", F.to_timestamp("c")).drop("c")
+    assert json.loads(kafka_starting_offsets(offsets, "sma")) == {"px.bars.live": {"0": 25}}
+
+
+def test_replay_rewrites_only_its_windows(spark, tmp_path):
+    from tickstream.plans.snapshots import write_snapshots
+
+    src = str(tmp_path / "src")
+    write_batches(src, BATCHES)
+    records = spark.read.parquet(src)
+    path = str(tmp_path / "profit")
+    write_snapshots(jobs.profit_job(decoded_records(records)), path, "profit")
+    before = {f: os.path.getmtime(os.path.join(path, f)) for f in os.listdir(path) if f.startswith("window_end_ms=")}
+    start, end = DAY + timedelta(minutes=10), DAY + timedelta(minutes=20)
+    rows = jobs.replay_to_folders(records, start, end, path).collect()
+    replayed = {f"window_end_ms={int(r.window_end.timestamp() * 1000)}" for r in rows}
+    assert replayed and replayed < set(before)
+    for f, mtime in before.items():
+        changed = os.path.getmtime(os.path.join(path, f)) != mtime
+        assert changed == (f in replayed)
+    assert lines_by_window(spark, path) == {
+        (int(r.window_end.timestamp() * 1000), r.symbol): r.profit
+        for r in jobs.profit_job(decoded_records(records)).collect()
+    }

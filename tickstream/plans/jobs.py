@@ -25,6 +25,7 @@ from tickstream.operators.totals import bar_count, duration_seconds, flatten_win
 from tickstream.operators.watermark import batch_window_totals, late_counts, mark_late, on_time_totals
 from tickstream.plans import analytics
 from tickstream.plans.intake import accepted, decoded_records
+from tickstream.plans.snapshots import write_snapshots
 from tickstream.session import materialize
 from tickstream.sources.tables import DEFAULT_TOPICS
 
@@ -116,6 +117,19 @@ def replay_range(
     return profit_job(decoded_records(near, topics), window, slide).where(window_ok)
 
 
+def replay_to_folders(
+    records: DataFrame, start: datetime, end: datetime, path: str, window: str | int = 10, slide: str | int = 5
+) -> DataFrame:
+    """Recompute the profit job's windows starting in [start, end) and rewrite their folders.
+
+    Only the replayed windows' folders under ``path`` are replaced; a second replay
+    writes the same folders again. Returns the replayed rows.
+    """
+    rows = replay_range(records, start, end, window, slide)
+    write_snapshots(rows, path, "profit")
+    return rows
+
+
 def event_vs_arrival_sma(
     decoded: DataFrame, window: str | int = 10, slide: str | int = 5
 ) -> DataFrame:

@@ -8,6 +8,8 @@ Broker records come in the Kafka layout.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,3 +94,20 @@ def consumer_lag(records: DataFrame, offsets: DataFrame, topics=DEFAULT_TOPICS)
         "log_end_offset",
         F.coalesce(F.col("lag"), F.lit(0)).cast("bigint").alias("lag"),
     )
+
+
+def kafka_starting_offsets(offsets: DataFrame, query_name: str, topics=DEFAULT_TOPICS) -> str:
+    """Kafka ``startingOffsets`` JSON resuming ``query_name`` from its last committed batch.
+
+    For moving a query's saved positions into a new stream query: every partition with
+    a committed batch starts at that batch's end; others are left to the query's
+    default. Only the per-partition positions reach the driver (one row per topic
+    partition, a configuration-sized set).
+    """
+    positions = committed_positions(
+        offsets.where((F.col("query_name") == query_name) & F.col("topic").isin(list(topics)))
+    ).where(F.col("committed_offset").isNotNull())
+    plan: dict[str, dict[str, int]] = {}
+    for r in positions.select("topic", "partition", "committed_offset").collect():
+        plan.setdefault(r.topic, {})[str(r.partition)] = int(r.committed_offset)
+    return json.dumps(plan, sort_keys=True)

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,6 +30,7 @@ from tickstream.operators.totals import duration_text, windowed_totals
 from tickstream.plans import analytics
 from tickstream.plans.intake import clean_line, is_blank
 from tickstream.plans.snapshots import PROGRAM_METRICS, write_snapshots
+from tickstream.sources.streams import read_kafka
 from tickstream.sources.tables import RECORD_KEY
 
 WINDOW = ("window_start", "window_end")
@@ -234,3 +235,54 @@ def late_rows(query: StreamingQuery) -> int:
         for op in p.get("stateOperators", []):
             total += int(op.get("numRowsDroppedByWatermark", 0))
     return total
+
+
+def start_file_program(
+    program: str,
+    lines: DataFrame,
+    output_path: str,
+    quarantine_path: str,
+    checkpoint: str,
+    batch: int = 5,
+    window: int = 10,
+    slide: int = 5,
+    **kw,
+) -> Program | None:
+    """Run one program on landed files (a ``read_landing`` stream), placed by file time.
+
+    Rejected lines go to the quarantine table with their file path and text; the file
+    source's log makes a restart read no file twice. An unknown name does nothing.
+    """
+    if program not in PROGRAM_METRICS:
+        return None
+    decoded = decode_line_stream(lines)
+    trigger = kw.pop("trigger", None)
+    q = start_quarantine(decoded, quarantine_path, f"{checkpoint}/quarantine", key=("path",), raw_col="raw", trigger=trigger)
+    r = start_results(
+        program, decoded, output_path, f"{checkpoint}/results", window, slide, batch, trigger=trigger, **kw
+    )
+    return Program(r, q)
+
+
+def run(
+    spark: SparkSession,
+    program: str,
+    brokers: str,
+    topics: str,
+    batch: int,
+    window: int,
+    slide: int,
+    output_path: str,
+    quarantine_path: str,
+    checkpoint: str,
+    starting_offsets: str = "latest",
+) -> Program | None:
+    """Entry point: run a program by its exact, case-sensitive name on broker topics.
+
+    ``topics`` is a comma-separated list; batch, window and slide are whole minutes.
+    An unknown program name starts nothing, reads nothing and returns None.
+    """
+    if program not in PROGRAM_METRICS:
+        return None
+    records = read_kafka(spark, brokers, [t for t in topics.split(",") if t], starting_offsets)
+    return start_program(program, records, output_path, quarantine_path, checkpoint, batch, window, slide)
