@@ -105,7 +105,7 @@ def test_decode_follows_rules_on_odd_table(spark, data_dir):
     _check_against_rules(decode_records(df).collect())
 
 
-def test_reference_sample_message(spark):
+def test_documented_sample_message(spark):
     r = decode_records(_records(spark, [GOOD])).where("offset = 0").first()
     assert (r.symbol, r["count"], r.total, r.volume) == ("LTC", 1, 0.0, pytest.approx(6370.73))
     assert r.ts.replace(tzinfo=None).isoformat() == "2019-05-14T09:43:00"
