@@ -193,6 +193,44 @@ READ_SNAPSHOTS = """SELECT program, folder, line_no, TRY_CAST(folder AS BIGINT)
        TRY_CAST(NULLIF(regexp_extract(line, ',([^,]*)\\)\\s*$', 1), '') AS DOUBLE) AS value
 FROM snapshot_lines"""
 
+# Symbol and value of a result line: text between the first '(' and the last comma, and
+# the text after that comma up to the final ')' read as a double.
+_LINE_SYMBOL = "regexp_extract(line, '^[^(]*\\(([\\s\\S]*),[^,]*$', 1)"
+_LINE_VALUE = "TRY_CAST(NULLIF(regexp_extract(line, ',([^,]*)\\)\\s*$', 1), '') AS DOUBLE)"
+
+
+def _written(sql: str, metric: str, ranked: bool) -> str:
+    order = '"rank"' if ranked else "symbol ASC NULLS LAST"
+    return f"""SELECT epoch_ms(window_end)::VARCHAR AS folder,
+       row_number() OVER (PARTITION BY window_end ORDER BY {order})::INTEGER AS line_no,
+       coalesce(symbol, 'null') AS symbol, {metric} AS value
+FROM ({sql})"""
+
+
+WRITE_SNAPSHOTS = _written(SMA, "sma_close", False)
+
+BACKFILL_SNAPSHOTS = " UNION ALL ".join(
+    f"SELECT '{program}' AS program, * FROM ({_written(sql, metric, ranked)})"
+    for program, sql, metric, ranked in (
+        ("sma", SMA, "sma_close", False),
+        ("profit", PROFIT_RANKING, "profit", True),
+        ("volume", VOLUME_RANKING, "total_volume", True),
+    )
+)
+
+MERGE_SNAPSHOTS = f"""WITH fresh AS (SELECT *, true AS replaced FROM ({_written(PROFIT_RANKING, "profit", True)}))
+SELECT * FROM fresh
+UNION ALL
+SELECT folder, line_no, {_LINE_SYMBOL} AS symbol, {_LINE_VALUE} AS value, false AS replaced
+FROM snapshot_lines WHERE program = 'profit' AND folder NOT IN (SELECT folder FROM fresh)"""
+
+SNAPSHOT_DRIFT = f"""WITH s AS ({SMA}),
+st AS (SELECT folder, line_no, {_LINE_SYMBOL} AS symbol, {_LINE_VALUE} AS stored
+       FROM snapshot_lines WHERE program = 'sma')
+SELECT st.folder, st.line_no, st.symbol, st.stored, s.sma_close AS recomputed, st.stored - s.sma_close AS diff
+FROM st JOIN s ON TRY_CAST(st.folder AS BIGINT) = epoch_ms(s.window_end)
+ AND (CASE WHEN st.symbol = 'null' THEN NULL ELSE st.symbol END) IS NOT DISTINCT FROM s.symbol"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "tick_totals": TICK_TOTALS,
@@ -222,4 +260,8 @@ REFERENCE_SQL = {
     "consumer_lag": CONSUMER_LAG,
     "restart_resume": RESTART_RESUME,
     "read_snapshots": READ_SNAPSHOTS,
+    "write_snapshots": WRITE_SNAPSHOTS,
+    "backfill_snapshots": BACKFILL_SNAPSHOTS,
+    "merge_snapshots": MERGE_SNAPSHOTS,
+    "snapshot_drift": SNAPSHOT_DRIFT,
 }
