@@ -207,3 +207,55 @@ def test_encode_law_on_stored_ticks(spark, data_dir):
         same = same & F.col(f"b.{c}").eqNullSafe(F.col(f"w.{c}"))
     assert joined.count() == want.count() == back.count()
     assert joined.where(~same).count() == 0
+
+
+def _random_message(rnd):
+    """One made-up message: right, slightly wrong or broken, in many shapes."""
+    def number():
+        return rnd.choice([
+            round(rnd.uniform(-1e4, 1e4), rnd.randint(0, 8)), rnd.randint(-10**6, 10**6), 0, -0.0,
+            float("nan"), float("inf"), float("-inf"), 1e-7, 1e300, 10**25,
+            str(round(rnd.uniform(0, 100), 5)), "+1.5", "1.", ".5", "1e5", "1e400", " 1.5", "1,5",
+            "", "NaN", "Infinity", "n/a", "0x10", True, False, None, {"v": 1}, [1],
+        ])
+
+    doc = {}
+    if rnd.random() < 0.95:
+        doc["symbol"] = rnd.choice(["BTC", "eth", " LTC ", "X Y", "ＡＢ", "", None, 7])
+    if rnd.random() < 0.7:
+        doc["count"] = rnd.choice([1, 1, 0, 2, 5, -2, 1.5, 2.0, "one", "2", True, None, 2**31, 2**40, 10**20])
+    if rnd.random() < 0.9:
+        doc["timestamp"] = rnd.choice([
+            "2025-06-03 12:49:00", "2025-06-03T12:49:00Z", "2025-02-29 00:00:00", "2025-06-03 24:00:00",
+            "x", "", 1748822400, None, "2025-06-03 12:49:00.5",
+        ])
+    shape = rnd.random()
+    if shape < 0.85:
+        doc["priceData"] = {f: number() for f in ("total", "open", "high", "low", "close", "volume") if rnd.random() < 0.85}
+        if rnd.random() < 0.2:
+            doc["priceData"]["vwap"] = number()
+    elif shape < 0.9:
+        doc["priceData"] = rnd.choice(["{}", None, [1, 2], 5])
+    if rnd.random() < 0.2:
+        doc["note"] = "z" * rnd.randint(0, 3000)
+    text = json.dumps(doc, separators=rnd.choice([(",", ":"), (", ", ": ")]))
+    r = rnd.random()
+    if r < 0.03:
+        text = text[: rnd.randint(0, len(text))]
+    elif r < 0.05:
+        text = "(BTC," + text + ")"
+    elif r < 0.07:
+        text = "[" + text + "]"
+    elif r < 0.09:
+        text = text + rnd.choice(["  ", "\n", " x", "\t"])
+    elif r < 0.1:
+        text = "\ufeff" + text
+    return text
+
+
+def test_decode_random_messages_follow_rules(spark):
+    import random
+
+    rnd = random.Random(20240101)
+    messages = [_random_message(rnd) for _ in range(3000)]
+    _check_against_rules(decode_records(_records(spark, messages)).collect())
