@@ -295,3 +295,17 @@ def test_replay_rewrites_only_its_windows(spark, tmp_path):
         (int(r.window_end.timestamp() * 1000), r.symbol): r.profit
         for r in jobs.profit_job(decoded_records(records)).collect()
     }
+
+
+def test_event_time_program_quarantines_bad_timestamps(spark, tmp_path):
+    src = str(tmp_path / "src")
+    # Made-up record whose timestamp cannot be parsed.
+    no_time = message("A", 3, 1.0).replace("2024-01-01 00:03:00", "not a time").encode()
+    write_batches(src, BATCHES[:2], extra={1: [no_time, b"{"]})
+    out, qpath, ck = str(tmp_path / "out"), str(tmp_path / "q"), str(tmp_path / "ck")
+    prog = start_program("sma", read_record_files(spark, src, files_per_batch=1), out, qpath, ck,
+                         time_col="ts", delay=2, trigger={"availableNow": True})
+    prog.results.awaitTermination(120)
+    prog.quarantine.awaitTermination(120)
+    reasons = sorted(r.reject_reason for r in spark.read.parquet(qpath).collect())
+    assert reasons == ["bad_timestamp", "not_json"]

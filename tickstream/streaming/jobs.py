@@ -171,13 +171,18 @@ def start_program(
 ) -> Program | None:
     """Run one program by its exact name on a broker stream; an unknown name does nothing.
 
-    ``checkpoint`` is a folder holding one checkpoint per query.
+    ``checkpoint`` is a folder holding one checkpoint per query. With
+    ``time_col="ts"`` (event time) records without a parseable timestamp are
+    quarantined as ``bad_timestamp`` too, since no window can hold them.
     """
     if program not in PROGRAM_METRICS:
         return None
     decoded = decode_record_stream(records)
     trigger = kw.pop("trigger", None)
-    q = start_quarantine(decoded, quarantine_path, f"{checkpoint}/quarantine", trigger=trigger)
+    event_time = kw.get("time_col", "arrival_ts") == "ts"
+    q = start_quarantine(
+        decoded, quarantine_path, f"{checkpoint}/quarantine", event_time=event_time, trigger=trigger
+    )
     r = start_results(
         program, decoded, output_path, f"{checkpoint}/results", window, slide, batch, trigger=trigger, **kw
     )
