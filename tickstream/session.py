@@ -44,10 +44,9 @@ def materialize(df: DataFrame) -> DataFrame:
     Spark cannot share one computation between two branches of a plan that prune it
     differently, so an expensive intermediate (decoded and aggregated records) would be
     computed once per branch. Checkpointing it runs it once, keeps it safe from lost
-    executors and cuts the lineage. Without a checkpoint folder the plan is returned
-    unchanged and simply computed twice.
+    executors and cuts the lineage. The session needs ``spark.checkpoint.dir``.
     """
-    spark = df.sparkSession
-    if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
-        return df
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
