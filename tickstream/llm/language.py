@@ -16,7 +16,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickstream.llm.samples import learning_sample
 from tickstream.llm.words import BLOCK, buffer_of, slices
@@ -116,9 +115,8 @@ class Parser:
 
 def language_samples(labelled: DataFrame, lang: str = "lang") -> dict[str, list[str]]:
     """Up to 16 KB of whole texts for each language: a small table whatever the corpus."""
-    known = labelled.where(F.col(lang).isNotNull() & F.col("text").isNotNull()).select("doc_id", lang, "text")
     samples: dict[str, list[str]] = {}
-    for row in learning_sample(known, lang, SAMPLE_ROWS, SAMPLE_BYTES).toLocalIterator():
+    for row in learning_sample(labelled, labelled, lang, SAMPLE_ROWS, SAMPLE_BYTES).toLocalIterator():
         samples.setdefault(row[lang], []).append(row["text"])
     return samples
 

@@ -6,23 +6,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def learning_sample(labelled: DataFrame, stratum: str, rows: int, most_bytes: int, seed: int = 0) -> DataFrame:
-    """Whole texts of each stratum, in a seeded order, up to ``rows`` and ``most_bytes``.
+def learning_sample(
+    docs: DataFrame, labels: DataFrame, stratum: str, rows: int, most_bytes: int, seed: int = 0
+) -> DataFrame:
+    """``(doc_id, stratum, text)``: whole texts of each stratum, up to ``rows`` and ``most_bytes``.
 
-    The strata are counted first, and about twice the rows asked for are drawn from each
-    before any are ordered, so a stratum that holds most of the corpus costs no more than
-    the others. A text that would not fit is passed over.
+    ``labels`` has ``doc_id`` and the stratum. About twice the rows asked for are drawn
+    from each stratum by a seeded hash, whatever its size, so every task can read the
+    drawn ids. Then texts are taken in that order; one over a quarter of the bytes is
+    passed over.
     """
-    sizes = labelled.groupBy(stratum).count().withColumnRenamed("count", "__n")
+    labels = labels.select("doc_id", stratum).where(F.col(stratum).isNotNull())
+    sizes = labels.groupBy(stratum).agg(F.count("*").alias("n"))
     place = F.xxhash64("doc_id", F.lit(seed))
-    chance = F.lit(2.0 * rows + 100) / F.col("__n")
-    drawn = labelled.join(sizes, stratum).withColumn("__place", place)
-    drawn = drawn.where((F.shiftrightunsigned("__place", 11) / F.lit(float(1 << 53))) < chance)
-    drawn = drawn.where(F.octet_length("text") <= most_bytes // 4)
-    order = Window.partitionBy(stratum).orderBy("__place", "doc_id")
+    chance = F.lit(2.0 * rows + 100) / F.col("n")
+    drawn = labels.join(sizes, stratum).withColumn("place", place)
+    drawn = drawn.where((F.shiftrightunsigned("place", 11) / F.lit(float(1 << 53))) < chance)
+    texts = docs.select("doc_id", "text").where(F.octet_length("text") <= most_bytes // 4)
+    texts = texts.join(F.broadcast(drawn.drop("n")), "doc_id")
+    order = Window.partitionBy(stratum).orderBy("place", "doc_id")
     size = F.sum(F.octet_length("text")).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    drawn = drawn.withColumns({"__row": F.row_number().over(order), "__size": size})
-    return drawn.where((F.col("__row") <= rows) & (F.col("__size") <= most_bytes)).drop("__n", "__place", "__row", "__size")
+    texts = texts.withColumns({"row": F.row_number().over(order), "size": size})
+    return texts.where((F.col("row") <= rows) & (F.col("size") <= most_bytes)).select("doc_id", stratum, "text")
 
 
 def part_of(key: str, parts: int) -> Column:
