@@ -8,17 +8,17 @@ again are removed after the first occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MEAN_LINES = 4
 
 
 def line_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
-    """``(doc_id, first, last, hash, check, again, chunk)`` of every chunk of several lines.
+    """``(doc_id, first, last, hash, chunk)`` of every chunk of several lines.
 
-    ``first`` and ``last`` count lines from 0, ``again`` says that the same chunk stands
-    earlier in the document, and ``chunk`` is its text. Chunks of white space are left out.
+    ``first`` and ``last`` count lines from 0, and ``chunk`` is the chunk's text. Chunks of
+    white space are left out.
     """
     lines = docs.where("text is not null").select("doc_id", F.split("text", "\n").alias("lines"))
     hashed = lines.withColumn("h", F.transform("lines", lambda x: F.xxhash64(x)))
@@ -28,28 +28,29 @@ def line_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
         lambda i: (i == last_line) | (F.pmod(F.xxhash64(F.get("h", i - 1), F.get("h", i)), F.lit(mean_lines)) == 0),
     )
     cut = hashed.withColumn("ends", ends)
-    starts = F.concat(F.array(F.lit(0)), F.transform("ends", lambda e: e + 1))
-    spans = F.zip_with(F.slice(starts, 1, F.size("ends")), "ends", lambda a, b: F.struct(a.alias("first"), b.alias("last")))
-    several = F.filter(spans, lambda s: s["last"] > s["first"])
-    keyed = F.transform(
-        several,
-        lambda s: F.struct(
-            s["first"].alias("first"),
-            s["last"].alias("last"),
-            F.xxhash64(F.slice("h", s["first"] + 1, s["last"] - s["first"] + 1)).alias("hash"),
-        ),
-    )
-    cut = cut.withColumn("spans", keyed)
-    cut = cut.select("doc_id", "lines", F.transform("spans", lambda s: s["hash"]).alias("hashes"), F.posexplode("spans").alias("at", "s"))
-    chunk = F.array_join(F.slice("lines", F.col("s.first") + 1, F.col("s.last") - F.col("s.first") + 1), "\n")
-    return cut.select(
-        "doc_id",
-        "s.first",
-        "s.last",
-        "s.hash",
-        (F.array_position("hashes", F.col("s.hash")) <= F.col("at")).alias("again"),
-        chunk.alias("chunk"),
-    ).where(F.col("chunk").rlike(r"[^\x20\x09-\x0D]"))
+
+    def chunks(row: Column) -> Column:
+        starts = F.concat(F.array(F.lit(0)), F.transform(row["ends"], lambda e: e + 1))
+        spans = F.zip_with(
+            F.slice(starts, 1, F.size(row["ends"])), row["ends"], lambda a, b: F.struct(a.alias("first"), b.alias("last"))
+        )
+        several = F.filter(spans, lambda c: c["last"] > c["first"])
+        part = lambda items, c: F.slice(row[items], c["first"] + 1, c["last"] - c["first"] + 1)
+        return F.transform(
+            several,
+            lambda c: F.struct(
+                c["first"].alias("first"),
+                c["last"].alias("last"),
+                F.xxhash64(part("h", c)).alias("hash"),
+                F.array_join(part("lines", c), "\n").alias("chunk"),
+            ),
+        )
+
+    # The row is bound to a lambda's variable, or Spark would split and hash it for each chunk.
+    # Only the chunks leave it, so its lines are not copied to each of them.
+    found = F.transform(F.array(F.struct("lines", "h", "ends")), chunks)[0]
+    every = cut.select("doc_id", found.alias("chunks")).select("doc_id", F.explode("chunks").alias("c"))
+    return every.select("doc_id", "c.*").where(F.col("chunk").rlike(r"[^\x20\x09-\x0D]"))
 
 
 def drop_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
@@ -68,10 +69,12 @@ def drop_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataF
         .where("n > 1")
         .select("hash", check.alias("check"), "keeper")
     )
-    places = chunks.select("doc_id", "first", "last", "hash", "again", check.alias("check"))
+    places = chunks.select("doc_id", "first", "last", "hash", check.alias("check"))
+    earlier = Window.partitionBy("doc_id", "hash", "check").orderBy("first")
     cuts = (
         places.join(repeated, ["hash", "check"])
-        .where("again or doc_id <> keeper")
+        .withColumn("turn", F.row_number().over(earlier))
+        .where("turn > 1 or doc_id <> keeper")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("first", "last")).alias("__cuts"))
     )

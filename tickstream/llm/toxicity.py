@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from tickstream.llm.samples import learning_sample
 from tickstream.llm.words import SPACED, buffer_of, slices, word_blocks
 
-SAMPLE_ROWS = 4000
-SAMPLE_BYTES = 16_000_000
+SAMPLE_ROWS = 2500
+SAMPLE_BYTES = 8_000_000
 TERMS = 1024
 NEIGHBOURS = 10
 BLOCK_EXAMPLES = 64
@@ -52,6 +52,34 @@ def _terms(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray
     return np.concatenate(rows), np.concatenate(terms)
 
 
+def _held_by(texts: list[str], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each term, the texts that hold it and the toxic ones of these.
+
+    Counts are merged text by text in runs, and only terms in five texts or more return.
+    """
+    names, held, bad = np.empty(0, np.uint64), np.empty(0), np.empty(0)
+    buckets = np.zeros(1 << 22, np.int32)
+    for counting in (True, False):
+        for start in range(0, len(texts), 100):
+            rows, terms = _terms(pa.array(texts[start : start + 100], pa.large_string()))
+            if not counting:
+                often = buckets[terms >> np.uint64(42)] >= 5
+                rows, terms = rows[often], terms[often]
+            order = np.lexsort((rows, terms))
+            rows, terms = rows[order], terms[order]
+            new = np.append(True, (terms[1:] != terms[:-1]) | (rows[1:] != rows[:-1]))[: len(terms)]
+            rows, terms = rows[new], terms[new]
+            if counting:
+                buckets += np.bincount(terms >> np.uint64(42), minlength=len(buckets)).astype(np.int32)
+            else:
+                every = np.concatenate([names, terms])
+                names, place = np.unique(every, return_inverse=True)
+                held = np.bincount(place, np.concatenate([held, np.ones(len(terms))]), minlength=len(names))
+                bad = np.bincount(place, np.concatenate([bad, toxic[start:][rows]]), minlength=len(names))
+    often = held >= 5
+    return names[often], held[often], bad[often]
+
+
 class ExampleIndex:
     """Labelled examples by term, in blocks with each term's largest weight."""
 
@@ -59,10 +87,7 @@ class ExampleIndex:
         self.rate, self.known, self.scale = rate, np.empty(0, np.uint64), None
         if not len(ids) or toxic.all() or not toxic.any():
             return
-        rows, terms = _terms(pa.array(texts, pa.large_string()))
-        terms, rows = np.unique(np.stack([terms, rows.astype(np.uint64)]), axis=1)
-        names, term, held = np.unique(terms, return_inverse=True, return_counts=True)
-        bad = np.bincount(term, toxic[rows.astype(np.int64)], minlength=len(names))
+        names, held, bad = _held_by(texts, toxic)
         n, n_bad = len(ids), int(toxic.sum())
         # The likelihood ratio of a term that depends on the label to one that does not.
         # By chance alone, the largest of all terms would stay near twice the log of their number.
@@ -134,7 +159,7 @@ class ExampleIndex:
 
 
 def example_index(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
-    """An index of up to 4,000 whole texts, 16 MB at most, of each label."""
+    """An index of up to 2,500 whole texts, 8 MB at most, of each label."""
     labels = labels.select("doc_id", F.when(F.col("toxic").isNotNull(), F.col("toxic") == 1).alias("toxic"))
     rate = labels.agg(F.coalesce(F.avg(F.col("toxic").cast("int")), F.lit(0.0))).first()[0]
     rows = list(learning_sample(docs, labels, "toxic", SAMPLE_ROWS, SAMPLE_BYTES).toLocalIterator())
