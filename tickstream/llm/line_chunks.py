@@ -47,9 +47,10 @@ def line_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
         )
 
     # The row is bound to a lambda's variable, or Spark would split and hash it for each chunk.
-    # Only the chunks leave it, so its lines are not copied to each of them.
+    # Only the chunks leave it, so its lines are not copied to each of them. A plain explode
+    # would have Spark compute the chunks a second time to see if there are any.
     found = F.transform(F.array(F.struct("lines", "h", "ends")), chunks)[0]
-    every = cut.select("doc_id", found.alias("chunks")).select("doc_id", F.explode("chunks").alias("c"))
+    every = cut.select("doc_id", found.alias("chunks")).select("doc_id", F.explode_outer("chunks").alias("c"))
     return every.select("doc_id", "c.*").where(F.col("chunk").rlike(r"[^\x20\x09-\x0D]"))
 
 
