@@ -78,9 +78,9 @@ class Parser:
             start = np.ones(width, np.int32)
             for c, to in automaton[0].items():
                 start[codes[c]] = to * width << 1 | 1
-            # The next state's row, and in the lowest bit whether a phrase ended before it.
+            # The next state's row, and in the lowest bit whether this byte starts a phrase.
             table = np.tile(start, (len(automaton), 1))
-            for state, steps in enumerate(automaton):
+            for state, steps in enumerate(automaton[1:], 1):
                 for c, to in steps.items():
                     table[state, codes[c]] = to * width << 1
             self.tables.append(table.ravel())
@@ -103,13 +103,13 @@ class Parser:
         codes = [self.code[raw[start[:n] + i]] for i, n in enumerate(reading.tolist()) if n]
         for k, table in enumerate(self.tables):
             state = np.zeros(len(owner), np.int32)
-            ended = np.ones(len(owner), np.int32)
+            begun = np.zeros(len(owner), np.int32)
             for code in codes:
                 n = len(code)
                 step = table[state[:n] + code]
-                ended[:n] += step & 1
+                begun[:n] += step & 1
                 state[:n] = step >> 1
-            counts[:, k] = np.bincount(owner, ended, minlength=len(texts))
+            counts[:, k] = np.bincount(owner, begun, minlength=len(texts))
         return counts
 
 

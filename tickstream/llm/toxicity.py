@@ -101,7 +101,7 @@ class ExampleIndex:
         self.known, self.idf = names[chosen], np.log(n / held[chosen]).astype(np.float32) + 0.1
         vectors = self.vectors(pa.array(texts, pa.large_string()))
         # Half of the examples vote; the other half tells what a vote is worth.
-        votes = np.arange(n) % 2 == 0
+        votes = np.random.default_rng(n).random(n) < 0.5
         some = np.flatnonzero(votes & vectors.any(axis=1))
         some = some[np.lexsort((some, vectors[some].argmax(axis=1)))]
         self.ids, self.toxic = np.array(ids)[some], toxic[some].astype(np.float32)
