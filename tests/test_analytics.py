@@ -20,11 +20,11 @@ def ticks(spark, rows):
 
 # The five sample bars the programs were documented with.
 SAMPLE = [
-    ("BTC", "2019-11-10 01:33:00", 1, 0.0, 8784.81, 8786.95, 8784.8, 8786.94, 18474.365),
-    ("ETH", "2019-11-10 01:33:00", 1, 0.0, 184.1, 184.11, 184.09, 184.11, 867.259),
-    ("LTC", "2019-11-10 01:33:00", 1, 0.0, 61.11, 61.11, 61.11, 61.11, 335.221),
-    ("XRP", "2019-11-10 01:33:00", 1, 0.0, 0.278, 0.278, 0.2779, 0.2779, 2450.73),
-    ("BTC", "2019-11-10 01:34:00", 1, 0.0, 8786.94, 8787.21, 8783.09, 8783.09, 16169.987),
+    ("KELP", "2025-06-02 08:33:00", 1, 0.0, 12.0, 14.0, 11.0, 13.0, 500.0),
+    ("MOSS", "2025-06-02 08:33:00", 1, 0.0, 3.0, 3.5, 3.0, 3.5, 80.0),
+    ("FERN", "2025-06-02 08:33:00", 1, 0.0, 7.0, 7.0, 7.0, 7.0, -20.0),
+    ("REED", "2025-06-02 08:33:00", 1, 0.0, 0.5, 0.5, 0.25, 0.25, 300.0),
+    ("KELP", "2025-06-02 08:34:00", 1, 0.0, 13.0, 13.0, 9.0, 10.0, 250.0),
 ]
 
 
@@ -32,15 +32,12 @@ def test_sample_means_profit_and_volume(spark):
     df = ticks(spark, SAMPLE)
     means = {(r.window_start.minute, r.symbol): r for r in analytics.window_means(df).collect()}
     assert len(means) == 8
-    btc = means[(25, "BTC")]
-    assert (btc.n, btc.avg_open, btc.avg_high, btc.avg_low, btc.avg_close) == pytest.approx(
-        (2, 8785.875, 8787.08, 8783.945, 8785.015)
-    )
+    kelp = means[(25, "KELP")]
+    assert (kelp.n, kelp.avg_open, kelp.avg_high, kelp.avg_low, kelp.avg_close) == (2, 12.5, 13.5, 10.0, 11.5)
     ranks = {r.symbol: (r.rank, r.profit) for r in analytics.profit_ranking(df).where("minute(window_start) = 30").collect()}
-    assert ranks["ETH"][0] == 1 and ranks["LTC"][0] == 2 and ranks["XRP"][0] == 3 and ranks["BTC"][0] == 4
-    assert ranks["BTC"][1] == pytest.approx(-0.86) and ranks["XRP"][1] == pytest.approx(-0.0001)
+    assert ranks == {"MOSS": (1, 0.5), "FERN": (2, 0.0), "REED": (3, -0.25), "KELP": (4, -1.0)}
     vols = {r.symbol: (r.rank, r.total_volume) for r in analytics.volume_ranking(df, 10).collect()}
-    assert vols["BTC"] == (1, pytest.approx(34644.352)) and vols["XRP"][0] == 2 and vols["LTC"][0] == 4
+    assert vols == {"KELP": (1, 750.0), "REED": (2, 300.0), "MOSS": (3, 80.0), "FERN": (4, 20.0)}
 
 
 def test_true_mean_and_counts(spark):

@@ -11,7 +11,7 @@ import message_rules
 from tickstream.functions.messages import decode_records, encode_ticks
 from tickstream.plans.intake import decoded_lines, file_intake_report, strict_ticks
 
-GOOD = '{"symbol":"LTC","timestamp":"2019-05-14 09:43:00","priceData":{"close":90.39,"high":90.39,"low":90.23,"open":90.23,"volume":-6370.7300000000005}}'
+GOOD = '{"symbol":"KELP","timestamp":"2025-06-02 08:15:00","priceData":{"open":12.5,"high":13.25,"low":12.0,"close":13.0,"volume":-420.5000000000001}}'
 
 # Made-up messages for the test, one per rule, including malformed ones on purpose.
 MESSAGES = [
@@ -58,6 +58,15 @@ MESSAGES = [
     '{"symbol":"A","timestamp":"2025-06-31 00:00:00","priceData":{"close":1}}',
     '{ "count": 2, "priceData": {"total":1.0,"close":2,"high":3,"low":1,"open":2,"volume":4}, "symbol": "B", "timestamp": "2025-06-03 13:26:00" }  ',
     '\t{"symbol":"A","priceData":{}}\n',
+    GOOD + "}",
+    GOOD + " " + GOOD,
+    GOOD + ", " + GOOD,
+    GOOD + "] x",
+    GOOD + " // {}",
+    "12 abc",
+    "[1] x",
+    "12",
+    '{"symbol":"A","symbol":"B","priceData":{"close":1,"close":2}}',
 ]
 
 
@@ -107,8 +116,8 @@ def test_decode_follows_rules_on_odd_table(spark, data_dir):
 
 def test_documented_sample_message(spark):
     r = decode_records(_records(spark, [GOOD])).where("offset = 0").first()
-    assert (r.symbol, r["count"], r.total, r.volume) == ("LTC", 1, 0.0, pytest.approx(6370.73))
-    assert r.ts.replace(tzinfo=None).isoformat() == "2019-05-14T09:43:00"
+    assert (r.symbol, r["count"], r.total, r.volume) == ("KELP", 1, 0.0, pytest.approx(420.5))
+    assert r.ts.replace(tzinfo=None).isoformat() == "2025-06-02T08:15:00"
 
 
 def test_strict_decode_fails_on_a_bad_message(spark):
@@ -128,7 +137,7 @@ def test_text_lines(spark):
         ("f1", 2, "   "),
         ("f1", 3, "\t\r"),
         ("f1", 4, ""),
-        ("f1", 5, "(LTC," + GOOD + ")"),
+        ("f1", 5, "(KELP," + GOOD + ")"),
         ("f1", 6, "\ufffd\ufffd\ufffd"),
         ("f1", 7, GOOD + "   "),
     ]
@@ -163,9 +172,9 @@ def test_bad_timestamp_is_rejected_on_event_time_only(spark):
     from tickstream.plans import jobs
     from tickstream.plans.intake import decoded_records, reject_summary
 
-    msgs = [GOOD, GOOD.replace("2019-05-14 09:43:00", "x")]
+    msgs = [GOOD, GOOD.replace("2025-06-02 08:15:00", "x")]
     recs = _records(spark, msgs).where("offset < 2").withColumn(
-        "timestamp", F.to_timestamp(F.lit("2019-05-14 10:00:00"))
+        "timestamp", F.to_timestamp(F.lit("2025-06-02 09:00:00"))
     )
     decoded = decoded_records(recs)
     summary = {(r.topic, r.reject_reason): r.records for r in reject_summary(decoded).collect()}

@@ -168,11 +168,8 @@ def test_arrival_time_program_matches_batch_plan(spark, tmp_path):
     prog.quarantine.awaitTermination(120)
     got = lines_by_window(spark, out)
     batch = jobs.profit_job(decoded_records(spark.read.parquet(src)))
-    last_end = batch.agg(F.max("window_end")).first()[0]
-    # Append mode keeps the newest windows open until later input moves the watermark on.
     want = {(int(r.window_end.timestamp() * 1000), r.symbol): r.profit for r in batch.collect()}
-    closed = {k: v for k, v in want.items() if k[0] < int(last_end.timestamp() * 1000) - 10 * 60_000}
-    assert closed and all(got[k] == pytest.approx(v) for k, v in closed.items())
+    assert got.keys() == want.keys() and all(got[k] == pytest.approx(v) for k, v in want.items())
     rejects = spark.read.parquet(qpath).select("reject_reason").collect()
     assert sorted(r.reject_reason for r in rejects) == ["no_price_data", "not_json", "null_value"]
     assert start_program("Profit", read_record_files(spark, src), out, qpath, ck) is None
@@ -192,6 +189,32 @@ def test_landing_lands_each_record_once(spark, tmp_path):
     assert spark.read.parquet(qpath).count() == 1
 
 
+def test_lagging_partitions_lose_nothing(spark, tmp_path, data_dir):
+    """Stored records, one partition a batch, so each batch starts days before the last ended."""
+    src, table, qpath = (str(tmp_path / n) for n in ("src", "ticks", "q"))
+    records = spark.read.parquet(f"{data_dir}/sf0.001/tick_messages.parquet").where("topic = 'px.bars.live'")
+    parts = [r[0] for r in records.select("partition").distinct().orderBy("partition").collect()]
+    for part in parts:
+        # Two copies of every record: the second comes in a batch of its own.
+        for _ in range(2 if part == parts[0] else 1):
+            records.where(F.col("partition") == part).coalesce(1).write.mode("append").parquet(src)
+    stored = decoded_records(records).cache()
+    prog = start_landing(read_record_files(spark, src, files_per_batch=1), table, qpath, str(tmp_path / "ck1"))
+    prog.results.awaitTermination(300)
+    prog.quarantine.awaitTermination(300)
+    assert spark.read.parquet(table).count() == stored.where("reject_reason is null").count()
+    assert spark.read.parquet(qpath).count() == stored.where("reject_reason is not null").count()
+    out = str(tmp_path / "out")
+    prog = start_program("volume", read_record_files(spark, src, files_per_batch=1), out, f"{qpath}2",
+                         str(tmp_path / "ck2"), trigger={"availableNow": True})
+    prog.results.awaitTermination(300)
+    prog.quarantine.awaitTermination(300)
+    got = lines_by_window(spark, out)
+    want = {(int(r.window_end.timestamp() * 1000), r.symbol): r.total_volume for r in jobs.volume_job(stored).collect()}
+    assert len(got) == len(want)
+    assert sum(got.values()) == pytest.approx(sum(want.values()))
+
+
 def test_landed_files_volume_job(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -2,9 +2,9 @@
 
 A bar message is one JSON object::
 
-    {"symbol": "LTC", "count": 1, "timestamp": "2019-05-14 09:43:00",
-     "priceData": {"total": 0.0, "close": 90.39, "high": 90.39, "low": 90.23,
-                   "open": 90.23, "volume": -6370.73}}
+    {"symbol": "KELP", "count": 1, "timestamp": "2025-06-02 08:15:00",
+     "priceData": {"total": 0.0, "open": 12.5, "high": 13.25, "low": 12.0,
+                   "close": 13.0, "volume": -420.5}}
 
 ``decode_messages`` turns a text column of such messages into typed tick columns and
 a ``reject_reason``. The checks run in a fixed order and the first failing one names
@@ -43,8 +43,9 @@ _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # producers but not JSON; quoting them lets the document parse, so the field is then
 # reported as a bad number instead of the whole message as not JSON.
 _NON_FINITE_TOKEN = r"([:\[,][ \t\r\n]*)(-?Infinity|NaN)(?=[ \t\r\n]*[,}\]])"
-# The last non-blank character of a JSON object's text; text after it is not JSON.
-_OBJECT_END = r"\}[ \t\r\n]*$"
+# Put behind a message in a JSON array: it is there after parsing only if the message is
+# one whole document, since Spark's parser ignores text after the first document.
+_END_MARK = "end of message"
 # Shapes the document and its priceData object are cast to.
 _MESSAGE_SHAPE = "struct<symbol string, count variant, timestamp string, priceData variant>"
 _PRICE_SHAPE = "struct<" + ", ".join(f"{f} string" for f in PRICE_FIELDS) + ">"
@@ -81,6 +82,13 @@ def parse_message_time(text: Column) -> Column:
     return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(MESSAGE_TIME_FORMAT + " Z"))
 
 
+def _parse_whole(text: Column) -> Column:
+    """The text's JSON document; NULL if the text is anything but exactly one document."""
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END_MARK}"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def decode_messages(df: DataFrame, text_col: str = "text") -> DataFrame:
     """Add the tick columns and ``reject_reason`` decoded from the JSON in ``text_col``.
 
@@ -96,14 +104,16 @@ def decode_messages(df: DataFrame, text_col: str = "text") -> DataFrame:
     ``reject_reason``; their tick columns are NULL. The input columns are kept apart
     from ``text_col``'s helpers, which are dropped.
     """
+    # A key may repeat in a JSON object; the last one counts.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(text_col)
     staged = df.withColumn(
         "_doc",
         F.when(
             F.is_valid_utf8(text),
             F.coalesce(
-                F.try_parse_json(text),
-                F.try_parse_json(F.regexp_replace(text, _NON_FINITE_TOKEN, '$1"$2"')),
+                _parse_whole(text),
+                _parse_whole(F.regexp_replace(text, _NON_FINITE_TOKEN, '$1"$2"')),
             ),
         ),
     )
@@ -136,7 +146,6 @@ def decode_messages(df: DataFrame, text_col: str = "text") -> DataFrame:
         F.when(text.isNull(), F.lit(NULL_VALUE))
         .when(doc.isNull(), F.lit(NOT_JSON))
         .when(top.isNull(), F.lit(NOT_OBJECT))
-        .when(~text.rlike(_OBJECT_END), F.lit(NOT_JSON))
         .when(F.col("_pd").isNull(), F.lit(NO_PRICE_DATA))
         .when(~F.col("_count_ok"), F.lit(BAD_COUNT))
         .when(~numbers_ok, F.lit(BAD_NUMBER))

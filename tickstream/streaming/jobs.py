@@ -4,13 +4,14 @@ A program is two queries on one source:
 
 * a quarantine query appending every rejected record, with its raw value and reason,
   to a Parquet table (the file sink's log makes it exactly-once);
-* a results query: accepted ticks, an event-time watermark on the placing time, the
-  windowed aggregation of ``tickstream.plans.analytics`` in append mode, and a
-  ``foreachBatch`` sink that ranks each batch's closed windows and writes them with
+* a results query, whose ``foreachBatch`` sink writes the ranked windows with
   ``tickstream.plans.snapshots.write_snapshots``.
 
-Append mode emits a window once, when the watermark passes its end, and all its rows
-in the same batch, so ranking inside ``foreachBatch`` sees every symbol of a window.
+By arrival time no record is ever late, however far one partition lags behind another.
+Each batch is landed in a table first, and then every window that it touched is computed
+again from the table and rewritten. By event time a watermark decides what is late; the
+aggregation runs in append mode, which emits a window once, when the watermark passes its
+end, and all its rows in the same batch, so the ranking sees every symbol of a window.
 The checkpoint holds source positions and window state; a restarted query resumes
 from it, and a batch that is re-run after a failure rewrites the same window folders,
 so no window is emitted twice.
@@ -20,11 +21,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickstream.functions.messages import BAD_TIMESTAMP, decode_messages, decode_records
+from tickstream.functions.messages import BAD_TIMESTAMP, TICK_COLUMNS, decode_messages, decode_records
 from tickstream.operators.ranking import rank_within
 from tickstream.operators.totals import duration_text, windowed_totals
 from tickstream.plans import analytics
@@ -94,6 +96,74 @@ def rank_batch(program: str, result: DataFrame) -> DataFrame:
     return rank_within(result, ["window_start"], PROGRAM_METRICS[program])
 
 
+def land_batch(rows: DataFrame, path: str, batch_id: int, key: tuple[str, ...]) -> None:
+    """Add a micro-batch to the table at ``path``, each record once.
+
+    With a ``key``, copies inside the batch and of records landed by other batches are
+    left out; copies share their arrival time, so only the batch's days are searched. A
+    batch has a folder of its own, so running it again after a failure replaces it.
+    """
+    day = F.floor(F.unix_micros("arrival_ts") / 86_400_000_000)
+    new = rows.withColumn("arrival_day", day)
+    if key:
+        new = new.dropDuplicates(list(key))
+        landed = landed_rows(rows, path, key)
+        if landed is not None:
+            days = new.select("arrival_day").distinct()
+            others = landed.where(F.col("batch") != batch_id).join(days, "arrival_day", "left_semi")
+            new = new.join(others.select(*key), list(key), "left_anti")
+    new.write.mode("overwrite").partitionBy("arrival_day").parquet(f"{path}/batch={batch_id}")
+
+
+def landed_rows(rows: DataFrame, path: str, key: tuple[str, ...] = ()) -> DataFrame | None:
+    """What ``land_batch`` has put under ``path``; None before its first batch.
+
+    Read with the schema of ``rows``, so a folder of empty batches is a table as well.
+    """
+    columns = rows.select(*key) if key else rows
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.schema)
+    try:
+        return rows.sparkSession.read.schema(f"{schema}, batch long, arrival_day long").parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def start_arrival_results(
+    program: str,
+    decoded: DataFrame,
+    output_path: str,
+    checkpoint: str,
+    window: str,
+    slide: str,
+    batch: str,
+    trigger: dict | None,
+) -> StreamingQuery:
+    """The results query by arrival time: no watermark, no late records, no open windows."""
+    key = tuple(c for c in RECORD_KEY if c in decoded.columns)
+    accepted = decoded.where(F.col("reject_reason").isNull()).select(*key, "arrival_ts", *TICK_COLUMNS)
+    landed_path = f"{checkpoint}/landed"
+
+    def write_batch(df: DataFrame, batch_id: int) -> None:
+        land_batch(df, landed_path, batch_id, key)
+        touched = program_result(program, df, window, slide, batch, "arrival_ts").select("window_start").distinct()
+        span = touched.agg(F.min("window_start"), F.max("window_start")).first()
+        if span[0] is None:
+            return
+        # A window's records lie in the days from its start to its end.
+        length = F.expr(f"interval {batch if program == 'volume' else window}")
+        inside = (F.col("arrival_ts") >= F.lit(span[0])) & (F.col("arrival_ts") < F.lit(span[1]) + length)
+        days = [F.floor(F.unix_micros(t) / 86_400_000_000) for t in (F.lit(span[0]), F.lit(span[1]) + length)]
+        ticks = landed_rows(df, landed_path).where(F.col("arrival_day").between(*days) & inside)
+        result = program_result(program, ticks, window, slide, batch, "arrival_ts")
+        result = result.join(touched, "window_start", "left_semi").select(*result.columns)
+        write_snapshots(rank_batch(program, result), output_path, PROGRAM_METRICS[program])
+
+    writer = accepted.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    return writer.trigger(**(trigger or {"processingTime": batch})).start()
+
+
 def start_quarantine(
     decoded: DataFrame,
     path: str,
@@ -133,12 +203,15 @@ def start_results(
     """Start the results query of ``program`` ('sma', 'profit' or 'volume').
 
     ``time_col`` is the placing time: the record's arrival time (the programs' own
-    choice) or ``ts`` for event time. ``delay`` is the watermark delay, by default one
-    batch interval. ``dedupe`` drops copies of a record (same topic, partition and
-    offset) seen within the watermark, for replayed record files. ``trigger`` defaults
+    choice, see ``start_arrival_results``) or ``ts`` for event time. For event time,
+    ``delay`` is the watermark delay, by default one batch interval, and ``dedupe`` drops
+    copies of a record (same topic, partition and offset) seen within it; by arrival time
+    copies never count. ``trigger`` defaults
     to one batch per ``batch`` interval.
     """
     window, slide, batch = duration_text(window), duration_text(slide), duration_text(batch)
+    if time_col == "arrival_ts":
+        return start_arrival_results(program, decoded, output_path, checkpoint, window, slide, batch, trigger)
     delay = duration_text(delay) if delay is not None else batch
     ticks = decoded.where(F.col("reject_reason").isNull() & F.col(time_col).isNotNull())
     ticks = ticks.withWatermark(time_col, delay)
@@ -195,29 +268,25 @@ def start_landing(
     quarantine_path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    dedupe_delay: str | None = None,
 ) -> Program:
     """Land accepted broker records in a tick table and quarantine the rest.
 
-    The tick table is a Parquet file sink (exactly-once through its log); every record
-    lands once, also across a stop and restart. ``dedupe_delay`` drops copies of a
-    record (same topic, partition and offset) arriving within that delay of each
-    other, for replayed record files.
+    Both tables hold each record once: copies (same topic, partition and offset) are
+    left out whether they come in one batch, in a later one or after a restart, and
+    however late they are.
     """
     decoded = decode_record_stream(records)
-    accepted = decoded.where(F.col("reject_reason").isNull())
-    if dedupe_delay:
-        accepted = accepted.withWatermark("arrival_ts", dedupe_delay).dropDuplicatesWithinWatermark(list(RECORD_KEY))
-    ticks = accepted.select(*RECORD_KEY, "arrival_ts", "symbol", "ts", "count", "total", "open", "high", "low", "close", "volume")
-    landed = (
-        ticks.writeStream.format("parquet")
-        .option("path", table_path)
-        .option("checkpointLocation", f"{checkpoint}/ticks")
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
+    ticks = decoded.where(F.col("reject_reason").isNull()).select(*RECORD_KEY, "arrival_ts", *TICK_COLUMNS)
+    rejects = decoded.where(F.col("reject_reason").isNotNull()).select(
+        *RECORD_KEY, "arrival_ts", F.col("value").alias("raw_value"), "reject_reason"
     )
-    q = start_quarantine(decoded, quarantine_path, f"{checkpoint}/quarantine", trigger=trigger)
-    return Program(landed, q)
+
+    def start(rows: DataFrame, path: str, name: str) -> StreamingQuery:
+        writer = rows.writeStream.option("checkpointLocation", f"{checkpoint}/{name}")
+        writer = writer.foreachBatch(lambda df, batch_id: land_batch(df, path, batch_id, RECORD_KEY))
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+    return Program(start(ticks, table_path, "ticks"), start(rejects, quarantine_path, "quarantine"))
 
 
 def start_console_preview(decoded: DataFrame, program: str = "profit", rows: int = 10, time_col: str = "arrival_ts") -> list[StreamingQuery]:
