@@ -156,19 +156,16 @@ def decode_messages(df: DataFrame, text_col: str = "text") -> DataFrame:
     def keep(c: Column) -> Column:
         return F.when(accepted, c)
 
-    out = staged.withColumns(
-        {
-            "symbol": keep(F.col("_top.symbol")),
-            "ts": keep(parse_message_time(F.col("_top.timestamp"))),
-            "count": keep(F.coalesce(F.col("_count").cast("int"), F.lit(1))),
-            **{
-                f: keep(F.abs(F.col(f"_v_{f}")) if f == "volume" else F.col(f"_v_{f}"))
-                for f in PRICE_FIELDS
-            },
-        }
+    # The fields leave the parse through a generator: filters and projections of later steps
+    # stay above it, so each text is parsed once and the generated code stays small.
+    fields = F.struct(
+        F.col("reject_reason"),
+        keep(F.col("_top.symbol")).alias("symbol"),
+        keep(parse_message_time(F.col("_top.timestamp"))).alias("ts"),
+        keep(F.coalesce(F.col("_count").cast("int"), F.lit(1))).alias("count"),
+        *[keep(F.abs(F.col(f"_v_{f}")) if f == "volume" else F.col(f"_v_{f}")).alias(f) for f in PRICE_FIELDS],
     )
-    helpers = ["_doc", "_top", "_pd", "_count_ok", "_count", *[f"_v_{f}" for f in PRICE_FIELDS]]
-    return out.drop(*helpers)
+    return staged.select(*df.columns, F.inline(F.array(fields)))
 
 
 def decode_records(records: DataFrame, value_col: str = "value") -> DataFrame:

@@ -25,7 +25,7 @@ from tickstream.operators.totals import bar_count, duration_seconds, flatten_win
 from tickstream.operators.watermark import batch_window_totals, late_counts, mark_late, on_time_totals
 from tickstream.plans import analytics
 from tickstream.plans.intake import accepted, decoded_records
-from tickstream.plans.snapshots import write_snapshots
+from tickstream.plans.snapshots import PROGRAM_METRICS, write_snapshots
 from tickstream.session import materialize
 from tickstream.sources.tables import DEFAULT_TOPICS
 
@@ -82,20 +82,19 @@ def run_program(
     name gives no rows and does nothing else.
     """
     if program == "sma":
-        out = sma_job(decoded, window, slide).select(
-            *WINDOW, "symbol", F.col("sma_close").alias("value"), F.lit(None).cast("bigint").alias("rank")
-        )
-    elif program == "profit":
-        out = profit_job(decoded, window, slide).select(
-            *WINDOW, "symbol", F.col("profit").alias("value"), "rank"
-        )
-    elif program == "volume":
-        out = volume_job(decoded, batch).select(
-            *WINDOW, "symbol", F.col("total_volume").alias("value"), "rank"
-        )
-    else:
-        return spark.createDataFrame([], PROGRAM_SCHEMA)
-    return out
+        return common_columns(sma_job(decoded, window, slide))
+    if program == "profit":
+        return common_columns(profit_job(decoded, window, slide))
+    if program == "volume":
+        return common_columns(volume_job(decoded, batch))
+    return spark.createDataFrame([], PROGRAM_SCHEMA)
+
+
+def common_columns(result: DataFrame) -> DataFrame:
+    """Any program's result under ``PROGRAM_SCHEMA``: its metric as value, rank NULL if it has none."""
+    metric = next(m for m in PROGRAM_METRICS.values() if m in result.columns)
+    rank = F.col("rank") if "rank" in result.columns else F.lit(None).cast("bigint")
+    return result.select(*WINDOW, "symbol", F.col(metric).alias("value"), rank.alias("rank"))
 
 
 def replay_range(

@@ -7,8 +7,8 @@ and returns a DataFrame; nothing is collected. They wire the readers in
 documented settings: 10-minute windows sliding every 5 minutes, 5-minute batch
 intervals, and a 2-minute watermark for the event-time streams.
 
-Queries that write result folders put them under the session's shared
-``spark.checkpoint.dir`` (see ``tickstream.session.shared_dir``).
+Queries that write files (results, landed ticks, quarantine, stream checkpoints) put
+those of each run in a new folder under the session's shared ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -18,14 +18,15 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstream.functions.messages import TICK_COLUMNS, encode_ticks as _encode
+from tickstream.functions.messages import encode_ticks as _encode
 from tickstream.operators.totals import normalize_ticks as _normalize
 from tickstream.operators.totals import sliding_totals as _sliding
 from tickstream.operators.totals import tick_totals as _tick_totals
 from tickstream.operators.totals import tumbling_totals as _tumbling
 from tickstream.plans import analytics, intake, jobs, models, preview, progress, snapshots
-from tickstream.session import shared_dir
-from tickstream.sources import tables
+from tickstream.session import run_dir
+from tickstream.sources import streams, tables
+from tickstream.streaming import jobs as streaming
 
 UTC = timezone.utc
 
@@ -174,25 +175,35 @@ def arrival_lag_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return intake.arrival_lag_report(_records(spark, base_dir, topics=None))
 
 
+def _records_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return streams.read_record_files(spark, tables.stream_path(base_dir, "tick_messages"))
+
+
+def _lines_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return streams.read_line_files(spark, tables.stream_path(base_dir, "tick_lines"))
+
+
 def land_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
-    landed = intake.accepted(_records(spark, base_dir))
-    return landed.select("topic", "partition", "offset", "arrival_ts", *TICK_COLUMNS)
+    return streaming.land_to_end(_records_stream(spark, base_dir), run_dir(spark, "landing"))
 
 
 def sma_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.sma_job(_records(spark, base_dir))
+    return streaming.run_to_end("sma", _records_stream(spark, base_dir), run_dir(spark, "sma"))
 
 
 def profit_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.profit_job(_records(spark, base_dir))
+    return streaming.run_to_end("profit", _records_stream(spark, base_dir), run_dir(spark, "profit"))
 
 
 def volume_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.volume_job(_records(spark, base_dir))
+    return streaming.run_to_end("volume", _records_stream(spark, base_dir), run_dir(spark, "volume"))
 
 
 def run_program(spark: SparkSession, base_dir: str, program: str = "profit") -> DataFrame:
-    return jobs.run_program(spark, _records(spark, base_dir), program)
+    if program not in jobs.PROGRAMS:
+        return spark.createDataFrame([], jobs.PROGRAM_SCHEMA)
+    result = streaming.run_to_end(program, _records_stream(spark, base_dir), run_dir(spark, program))
+    return jobs.common_columns(result)
 
 
 # Default range of ``replay_range``.
@@ -246,15 +257,15 @@ def file_intake_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sma_file_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.sma_job(_lines(spark, base_dir))
+    return streaming.run_to_end("sma", _lines_stream(spark, base_dir), run_dir(spark, "sma-files"))
 
 
 def profit_file_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.profit_job(_lines(spark, base_dir))
+    return streaming.run_to_end("profit", _lines_stream(spark, base_dir), run_dir(spark, "profit-files"))
 
 
 def volume_file_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.volume_job(_lines(spark, base_dir))
+    return streaming.run_to_end("volume", _lines_stream(spark, base_dir), run_dir(spark, "volume-files"))
 
 
 # ------------------------------------------------------------- stream progress
@@ -286,14 +297,14 @@ def read_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    path = shared_dir(spark, "tickstream", "snapshots", "sma")
+    path = run_dir(spark, "snapshots")
     snapshots.write_snapshots(analytics.sma(_ticks(spark, base_dir)), path, "sma_close")
     back = snapshots.parse_lines(snapshots.read_snapshot_store(spark, path))
     return back.select("folder", "line_no", "symbol", "value")
 
 
 def backfill_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    path = shared_dir(spark, "tickstream", "backfill")
+    path = run_dir(spark, "backfill")
     return snapshots.backfill_snapshots(spark, _ticks(spark, base_dir), path)
 
 

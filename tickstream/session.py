@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings for a session that runs these jobs. UTC is the zone of message timestamps;
@@ -38,6 +40,11 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for the files of one run, so no run reads what another wrote."""
+    return shared_dir(spark, "tickstream", f"{name}-{uuid.uuid4().hex}")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder, for plans that use it twice.
 

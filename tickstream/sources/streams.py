@@ -75,6 +75,12 @@ def read_record_files(
     return records if topics is None else records.where(F.col("topic").isin(list(topics)))
 
 
+def read_line_files(spark: SparkSession, path: str) -> DataFrame:
+    """Stored lines of landed files (Parquet: path, line_no, line, modified) replayed as a stream."""
+    lines = spark.readStream.schema("path string, line_no int, line string, modified timestamp").parquet(path)
+    return lines.withColumnRenamed("modified", "arrival_ts")
+
+
 def read_landing(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Lines of newline-delimited files dropped into a folder, as a stream.
 

@@ -22,6 +22,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def stream_path(base_dir: str, name: str) -> str:
+    """The path of a table for a stream's reader.
+
+    The braces make it a pattern (of one name): Spark streams a table that is a single
+    file only from a pattern.
+    """
+    return f"{base_dir.rstrip('/')}/{{{name}}}.parquet"
+
+
 def read_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The parsed tick history: symbol, ts, count, prices, volume, arrival_ts."""
     return read_table(spark, base_dir, "ticks")

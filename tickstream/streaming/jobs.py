@@ -33,7 +33,7 @@ from tickstream.plans import analytics
 from tickstream.plans.intake import clean_line, is_blank
 from tickstream.plans.snapshots import PROGRAM_METRICS, write_snapshots
 from tickstream.sources.streams import read_kafka
-from tickstream.sources.tables import RECORD_KEY
+from tickstream.sources.tables import LINE_KEY, RECORD_KEY
 
 WINDOW = ("window_start", "window_end")
 
@@ -50,6 +50,12 @@ class Program:
         if self.quarantine is not None:
             self.quarantine.stop()
 
+    def await_end(self) -> None:
+        """Wait for queries that stop by themselves (``availableNow``); raises what one failed with."""
+        self.results.awaitTermination()
+        if self.quarantine is not None:
+            self.quarantine.awaitTermination()
+
     def process_all_available(self) -> None:
         self.results.processAllAvailable()
         if self.quarantine is not None:
@@ -96,6 +102,20 @@ def rank_batch(program: str, result: DataFrame) -> DataFrame:
     return rank_within(result, ["window_start"], PROGRAM_METRICS[program])
 
 
+def source_key(decoded: DataFrame) -> tuple[str, ...]:
+    """The columns that identify a record or line of the source; none for plain landed files."""
+    for key in (RECORD_KEY, LINE_KEY):
+        if set(key) <= set(decoded.columns):
+            return key
+    return ()
+
+
+def accepted_ticks(decoded: DataFrame) -> DataFrame:
+    """The ticks as the arrival-time results land them: key, arrival time and tick fields."""
+    rows = decoded.where(F.col("reject_reason").isNull())
+    return rows.select(*source_key(decoded), "arrival_ts", *TICK_COLUMNS)
+
+
 def land_batch(rows: DataFrame, path: str, batch_id: int, key: tuple[str, ...]) -> None:
     """Add a micro-batch to the table at ``path``, each record once.
 
@@ -141,8 +161,8 @@ def start_arrival_results(
     trigger: dict | None,
 ) -> StreamingQuery:
     """The results query by arrival time: no watermark, no late records, no open windows."""
-    key = tuple(c for c in RECORD_KEY if c in decoded.columns)
-    accepted = decoded.where(F.col("reject_reason").isNull()).select(*key, "arrival_ts", *TICK_COLUMNS)
+    key = source_key(decoded)
+    accepted = accepted_ticks(decoded)
     landed_path = f"{checkpoint}/landed"
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
@@ -276,7 +296,7 @@ def start_landing(
     however late they are.
     """
     decoded = decode_record_stream(records)
-    ticks = decoded.where(F.col("reject_reason").isNull()).select(*RECORD_KEY, "arrival_ts", *TICK_COLUMNS)
+    ticks = accepted_ticks(decoded)
     rejects = decoded.where(F.col("reject_reason").isNotNull()).select(
         *RECORD_KEY, "arrival_ts", F.col("value").alias("raw_value"), "reject_reason"
     )
@@ -331,13 +351,41 @@ def start_file_program(
         return None
     decoded = decode_line_stream(lines)
     trigger = kw.pop("trigger", None)
-    q = start_quarantine(decoded, quarantine_path, f"{checkpoint}/quarantine", key=("path",), raw_col="raw", trigger=trigger)
+    q = start_quarantine(decoded, quarantine_path, f"{checkpoint}/quarantine", key=source_key(decoded) or ("path",), raw_col="raw", trigger=trigger)
     r = start_results(
         program, decoded, output_path, f"{checkpoint}/results", window, slide, batch, trigger=trigger, **kw
     )
     return Program(r, q)
 
 
+def run_to_end(program: str, stream: DataFrame, folder: str, batch: int = 5, window: int = 10, slide: int = 5) -> DataFrame:
+    """Run a program over all that its source holds now, then stop; returns its result rows.
+
+    ``stream`` holds broker records or landed lines. ``folder`` gets the result files
+    (``results``), the quarantine table (``quarantine``) and the checkpoint; a later run on
+    the same folder reads only what is new. The rows are computed from the ticks that the
+    stream landed, since a result line holds neither window nor bar count.
+    """
+    from_lines = "line" in stream.columns
+    start = start_file_program if from_lines else start_program
+    checkpoint = f"{folder}/checkpoint"
+    start(
+        program, stream, f"{folder}/results", f"{folder}/quarantine", checkpoint, batch, window, slide,
+        trigger={"availableNow": True},
+    ).await_end()
+    decoded = decode_line_stream(stream) if from_lines else decode_record_stream(stream)
+    ticks = landed_rows(accepted_ticks(decoded), f"{checkpoint}/results/landed")
+    sizes = [duration_text(d) for d in (window, slide, batch)]
+    return rank_batch(program, program_result(program, ticks, *sizes, "arrival_ts"))
+
+
+def land_to_end(records: DataFrame, folder: str) -> DataFrame:
+    """Land all records that the source holds now under ``folder``; returns the tick table."""
+    start_landing(records, f"{folder}/ticks", f"{folder}/quarantine", f"{folder}/checkpoint").await_end()
+    ticks = accepted_ticks(decode_record_stream(records))
+    return landed_rows(ticks, f"{folder}/ticks").select(*ticks.columns)
+
+
 def run(
     spark: SparkSession,
     program: str,
