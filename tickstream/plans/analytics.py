@@ -419,13 +419,9 @@ def daily_leaders(ticks: DataFrame, top: int = 5, time_col: str = "ts") -> DataF
             "volume",
         )
     )
-    parts = []
-    for metric in ("profit", "volume"):
-        ranked = rank_within(daily, ["day"], metric, top=top)
-        parts.append(
-            ranked.select("day", F.lit(metric).alias("metric"), "rank", "symbol", F.col(metric).alias("value"))
-        )
-    return parts[0].unionByName(parts[1])
+    metrics = [F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in ("profit", "volume")]
+    rows = daily.select("day", "symbol", F.inline(F.array(*metrics)))
+    return rank_within(rows, ["day", "metric"], "value", top=top).select("day", "metric", "rank", "symbol", "value")
 
 
 def volume_leaders(ticks: DataFrame, top: int = 20) -> DataFrame:

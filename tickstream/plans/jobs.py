@@ -138,12 +138,14 @@ def event_vs_arrival_sma(
     by event time, tagged, and one aggregation by (window, symbol) sums both.
     Columns: window_start, window_end, symbol, event_sma, arrival_sma, diff.
     """
+    times = F.array(
+        F.struct(F.col("arrival_ts").alias("at"), F.lit(True).alias("arr")),
+        F.struct(F.col("ts").alias("at"), F.lit(False).alias("arr")),
+    )
     ticks = accepted(decoded).select(
-        "symbol", "ts", "arrival_ts", bar_count().alias("c"), F.coalesce(F.col("close"), F.lit(0.0)).alias("x")
+        "symbol", bar_count().alias("c"), F.coalesce(F.col("close"), F.lit(0.0)).alias("x"), F.inline(times)
     )
-    by_arrival = windowed(ticks, window, slide, "arrival_ts").select("window", "symbol", "c", "x", F.lit(True).alias("arr"))
-    by_event = windowed(ticks, window, slide, "ts").select("window", "symbol", "c", "x", F.lit(False).alias("arr"))
-    both = by_arrival.unionByName(by_event)
+    both = windowed(ticks, window, slide, "at")
     arr = F.col("arr")
     sums = both.groupBy("window", "symbol").agg(
         F.sum(F.when(arr, F.col("c"))).alias("n_a"),

@@ -53,13 +53,12 @@ def resume_reads(
     """The records a restarted query reads: each partition from its last committed end.
 
     The batch that was planned but never committed is read again; a partition without
-    a committed batch is read from its first record. The positions table has one row
-    per partition, so the join broadcasts it. Columns: topic, partition, offset,
+    a committed batch is read from its first record. Columns: topic, partition, offset,
     arrival_ts.
     """
     positions = committed_positions(offsets.where(F.col("query_name") == query_name)).drop("query_name")
     recs = _partitions(records, topics).select(*RECORD_KEY, F.col("timestamp").alias("arrival_ts"))
-    joined = recs.join(F.broadcast(positions), list(PARTITION), "left")
+    joined = recs.join(positions, list(PARTITION), "left")
     reads = joined.where(
         F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
     )
@@ -72,27 +71,31 @@ def consumer_lag(records: DataFrame, offsets: DataFrame, topics=DEFAULT_TOPICS)
     The rows are every query of ``offsets`` for every partition of the topics found in
     ``records``: the product of two small dimension tables (queries and partitions),
     which is exactly the report's row set. Lag counts distinct records at or after the
-    committed position, all of them when nothing was committed; records are matched
-    to each query's position of their own partition by a broadcast join.
+    committed position, all of them when nothing was committed.
+
+    The committed positions cut each partition's log into bands. Records are counted once
+    per band, and a query's lag is the sum of the bands from its position on.
     """
+    committed = committed_positions(offsets)
+    cuts = committed.groupBy(*PARTITION).agg(F.collect_set("committed_offset").alias("cuts"))
     recs = _partitions(records, topics).select(*RECORD_KEY).dropDuplicates(list(RECORD_KEY))
-    ends = recs.groupBy(*PARTITION).agg((F.max("offset") + 1).alias("log_end_offset"))
-    queries = offsets.select("query_name").distinct()
-    grid = F.broadcast(queries).crossJoin(ends)
-    positions = grid.join(committed_positions(offsets), ["query_name", *PARTITION], "left")
-    behind = recs.join(F.broadcast(positions.select("query_name", *PARTITION, "committed_offset")), list(PARTITION))
-    lag = (
-        behind.where(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
-        .groupBy("query_name", *PARTITION)
-        .agg(F.count(F.lit(1)).alias("lag"))
+    band = F.array_max(F.filter("cuts", lambda c: c <= F.col("offset")))
+    logs = (
+        recs.join(cuts, list(PARTITION), "left")
+        .groupBy(*PARTITION, band.alias("from"))
+        .agg(F.count(F.lit(1)).alias("n"), F.max("offset").alias("last"))
+        .groupBy(*PARTITION)
+        .agg((F.max("last") + 1).alias("log_end_offset"), F.collect_list(F.struct("from", "n")).alias("bands"))
     )
-    out = positions.join(lag, ["query_name", *PARTITION], "left")
-    return out.select(
+    position = F.col("committed_offset")
+    unread = F.filter("bands", lambda b: position.isNull() | (b["from"] >= position))
+    grid = offsets.select("query_name").distinct().crossJoin(logs)
+    return grid.join(committed, ["query_name", *PARTITION], "left").select(
         "query_name",
         *PARTITION,
         "committed_offset",
         "log_end_offset",
-        F.coalesce(F.col("lag"), F.lit(0)).cast("bigint").alias("lag"),
+        F.aggregate(unread, F.lit(0).cast("bigint"), lambda total, b: total + b["n"]).alias("lag"),
     )
 
 
