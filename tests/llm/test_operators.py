@@ -131,6 +131,9 @@ def test_mix_moves_shortages_to_siblings_first(spark, docs, no_docs):
     mixed = mixing.mix_sources(docs, mixing.corpus_tree(docs), fraction=1.0, epochs=2.0)
     assert mixed.count() == docs.count()
     assert mixed.where("copies not between 0 and 3").isEmpty()
+    assert mixed.where("doc_id is null and copies = 0").isEmpty()
+    twice = mixing.mix_sources(docs.union(docs), mixing.corpus_tree(docs))
+    assert twice.count() == 2 * docs.count()
     assert mixing.mixed_documents(docs).columns == docs.columns
     assert mixing.mixed_documents(no_docs).isEmpty()
 

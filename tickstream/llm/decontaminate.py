@@ -175,14 +175,21 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
+    """``docs`` without the documents that hold a benchmark passage.
+
+    Rows that share an id go if one of them holds one. Rows without an id stay.
+    """
     found = benchmark_passages(docs, benchmark).where(F.size("spans") > 0).select("doc_id")
     return docs.join(found, "doc_id", "left_anti")
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` with the benchmark passages cut out of the texts that hold any."""
+    """``docs`` with the benchmark passages cut out of the texts that hold any.
+
+    Rows that share an id must have equal texts. Rows without an id stay as they are.
+    """
     found = benchmark_passages(docs, benchmark).where(F.size("spans") > 0).select("doc_id", F.col("spans").alias("__spans"))
+    found = found.dropDuplicates(["doc_id"])
     ends = F.concat(F.transform("__spans", lambda s: s["first_char"]), F.array(F.length("text").cast("long")))
     starts = F.concat(F.array(F.lit(0).cast("long")), F.transform("__spans", lambda s: s["last_char"]))
     rest = F.array_join(F.zip_with(starts, ends, lambda a, b: F.substring(F.col("text"), (a + 1).cast("int"), (b - a).cast("int"))), "")

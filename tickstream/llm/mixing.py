@@ -66,7 +66,8 @@ def mix_sources(
     leaf's weight from the level columns, 1 by default. No text repeats more than
     ``epochs`` times. A document is in the mix if the documents before it in its leaf's
     seeded order leave any of the share, so a leaf gives at most one text more than that.
-    Documents without words get 0 copies.
+    Rows that share an id, or have none, get the same copies, the most that any of them
+    gets. Other documents without words get 0 copies.
 
     A leaf's order is cut into buckets by its leading bits. Only buckets are added up over
     a leaf and only documents over a bucket, so a leaf may hold most of the corpus.
@@ -95,8 +96,9 @@ def mix_sources(
     rows = rows.withColumn("inside", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     placed = rows.join(marks, [*leaf(rows, marks), rows.bucket == marks.bucket])
     more = (F.col("before") + F.col("inside") < F.col("rest")).cast("long")
-    copies = placed.select("doc_id", (F.col("whole") + more).alias("copies"))
-    return docs.drop("copies").join(copies, "doc_id", "left").withColumn("copies", F.coalesce("copies", F.lit(0)))
+    copies = placed.groupBy(F.col("doc_id").alias("__id")).agg(F.max(F.col("whole") + more).alias("copies"))
+    mixed = docs.drop("copies").join(copies, F.col("doc_id").eqNullSafe(F.col("__id")), "left").drop("__id")
+    return mixed.withColumn("copies", F.coalesce("copies", F.lit(0)))
 
 
 def corpus_tree(docs: DataFrame) -> dict[str, Column]:

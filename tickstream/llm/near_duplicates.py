@@ -253,6 +253,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near copies: the one of smallest id."""
+    """``docs`` with one document of each group of near copies: the one of smallest id.
+
+    Rows that share an id stay or go together. Rows without an id stay.
+    """
     groups = near_duplicate_groups(docs, words, percent)
     return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")

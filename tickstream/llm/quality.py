@@ -198,6 +198,9 @@ def judge_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
-    """``docs`` without the documents that ``judge_documents`` rejects."""
+    """``docs`` without the documents that ``judge_documents`` rejects.
+
+    Rows that share an id go if one of them is rejected. Rows without an id stay.
+    """
     rejected = judge_documents(docs, labels, stratum).where("not kept").select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti")
