@@ -218,3 +218,14 @@ def test_repeated_passages_are_found(docs, no_docs):
     assert got[3, 0] == (90, 149)
     assert {doc for doc, _ in got} == {1, 2, 3}
     assert passages.repeated_passages(no_docs).isEmpty()
+
+
+def test_a_partial_earlier_copy_hides_no_repeated_passage(spark):
+    # Made up for the test: the first text of each three holds only a part of what the others share.
+    rows = []
+    for i in range(60):
+        shared = words(1000 + i, 50)
+        texts = [words(2000 + i, 40) + shared[:38], words(3000 + i, 40) + shared, shared + words(4000 + i, 40)]
+        rows += [(3 * i + j, " ".join(t)) for j, t in enumerate(texts)]
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.source_id) for r in got} >= {(3 * i + 2, 3 * i + 1) for i in range(60)}
