@@ -229,3 +229,14 @@ def test_a_partial_earlier_copy_hides_no_repeated_passage(spark):
         rows += [(3 * i + j, " ".join(t)) for j, t in enumerate(texts)]
     got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.source_id) for r in got} >= {(3 * i + 2, 3 * i + 1) for i in range(60)}
+
+
+def test_changed_passages_share_a_signature():
+    # Made up for the test: 46 shingles, 37 of them also in the other text.
+    r, width, found = np.random.default_rng(8), passages.PASSAGE_WORDS - passages.SHINGLE + 1, 0
+    for _ in range(1000):
+        one, two = r.integers(0, 1 << 63, (2, width), dtype=np.uint64)
+        two[r.permutation(width) < 37] = 0
+        two = np.where(two == 0, one, two)
+        found += len(np.intersect1d(*(passages.window_signatures(s, width) for s in (one, two)))) > 0
+    assert found >= 950
