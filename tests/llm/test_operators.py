@@ -178,6 +178,20 @@ def test_quotes_rebuild_conversations(spark):
     }
 
 
+def test_whole_quotes_find_the_parent(spark):
+    # Made-up messages: a signature that is sent again, a missing parent, and equal short answers.
+    sign = "ann\nsales\nphone 1"
+    rows = [
+        (1, 1, f"the blue one is sold\n{sign}"), (2, 2, f"new prices\n{sign}"),
+        (3, 3, "\n".join(f"> {x}" for x in ["the blue one is sold", *sign.split("\n")]) + "\na pity"),
+        (4, 4, "> never stored\n>> new prices\n>> ann\n>> sales\n>> phone 1\nindeed"),
+        (5, 5, "> a pity\nthanks"), (6, 6, "> indeed\nthanks"), (7, 7, "> thanks\n>> a pity\nwelcome"),
+        (8, 8, "> the blue one is sold\n> phone 1\nreally"),
+    ]
+    links = quotes.reply_links(spark.createDataFrame(rows, "message_id long, sent long, text string"))
+    assert {r.message_id: r.parent_id for r in links.collect()} == {3: 1, 4: 2, 5: 3, 6: 4, 7: 5, 8: 1}
+
+
 def test_phrases_match_greedy_parsing(docs, no_docs):
     samples = {"x": [" ".join(words(5, 200, "abcde"))], "y": [" ".join(words(6, 200, "defgh"))]}
     parser = language.Parser(samples)

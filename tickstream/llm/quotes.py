@@ -1,9 +1,10 @@
 """Rebuild conversations from messages that quote one another.
 
 A line that starts with ``>`` is quoted, once for each ``>``. What a message quotes at the
-first level is text that the message it answers wrote itself, so the latest earlier
-message with an equal line is its parent. Replies then form conversations, and the quotes
-can go.
+first level is text that the message it answers wrote itself; deeper levels are from older
+messages of the conversation. Whole quoted passages are looked up among the passages that
+earlier messages wrote, and single lines only where no passage is known. Replies then form
+conversations, and the quotes can go.
 """
 
 from __future__ import annotations
@@ -33,36 +34,79 @@ def own_text(text: Column) -> Column:
     return F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", "")
 
 
-def reply_links(messages: DataFrame) -> DataFrame:
-    """``(message_id, parent_id)`` of each message whose quotes have a source.
+def quoted_keys(messages: DataFrame, single_lines: bool) -> DataFrame:
+    """``(message_id, sent, level, exact, hash)`` of what each message writes (level 0) and quotes.
 
-    Every quoted first-level line looks for the latest earlier message that wrote it; the
-    message that most lines find is the parent, the latest in a tie. For a line that very
-    many messages share, time is cut into slices: the last writer in each slice is known
-    before the slices are searched, so no task sees all messages with the line.
+    A passage is a run of lines of one level, without blank ones. It has a key of its own and,
+    if the message quotes anything one level deeper, an ``exact`` one together with that text:
+    short answers such as thanks are told apart by what they answer.
     """
-    lines = messages.where("message_id is not null and sent is not null").select(
-        "message_id", "sent", F.explode(F.split("text", "\n")).alias("line")
+    lines = F.transform(F.split("text", "\n"), lambda x: F.struct(quote_level(x).alias("level"), _normal(x).alias("line")))
+    rows = messages.where("message_id is not null and sent is not null").select(
+        "message_id", "sent", F.posexplode(F.filter(lines, lambda x: x["line"] != "")).alias("at", "l")
+    )
+    rows = rows.select("message_id", "sent", "at", "l.level", "l.line")
+    if single_lines:
+        return rows.select("message_id", "sent", "level", F.lit(False).alias("exact"), F.xxhash64("line").alias("hash")).distinct()
+    # Within a run of one level, the place in the message and the place in the level grow alike.
+    place = F.row_number().over(Window.partitionBy("message_id", "level").orderBy("at"))
+    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "line"))), lambda x: x["line"]), "\n")
+    runs = rows.withColumn("run", F.col("at") - place).groupBy("message_id", "sent", "level", "run").agg(text.alias("text"))
+    whole = runs.groupBy("message_id", "sent", "level").agg(
+        F.array_sort(F.collect_list(F.struct("run", "text"))).alias("runs")
+    )
+    whole = whole.withColumn("text", F.array_join("runs.text", "\n"))
+    deeper = Window.partitionBy("message_id").orderBy("level").rangeBetween(1, 1)
+    whole = whole.withColumn("deeper", F.max("text").over(deeper))
+    keys = F.concat(
+        F.transform("runs.text", lambda t: F.struct(F.lit(False).alias("exact"), F.xxhash64(t).alias("hash"))),
+        F.array(F.struct(F.lit(False).alias("exact"), F.xxhash64("text").alias("hash"))),
+        F.when(
+            F.col("deeper").isNotNull(),
+            F.array(F.struct(F.lit(True).alias("exact"), F.xxhash64("text", "deeper").alias("hash"))),
+        ).otherwise(F.array()),
     )
-    lines = lines.select("message_id", "sent", quote_level(F.col("line")).alias("level"), _normal(F.col("line")).alias("line"))
-    lines = lines.where("level <= 1 and line <> ''").select("message_id", "sent", "level", F.xxhash64("line").alias("hash"))
-    lines = materialize(lines.distinct())
+    return whole.select("message_id", "sent", "level", F.inline(keys)).distinct()
+
+
+def _sources(keys: DataFrame) -> DataFrame:
+    """``(message_id, parent_id)``: the latest earlier writer of the rarest text a message quotes.
+
+    For a text that very many messages share, time is cut into slices: the last writer in
+    each slice is known before the slices are searched, so no task sees all its messages.
+    """
+    keys = materialize(keys)
     width = F.greatest(F.ceil((F.max("sent") - F.min("sent") + 1) / SLICES), F.lit(1)).alias("width")
-    lines = lines.join(F.broadcast(lines.agg(width))).withColumn("slice", F.floor(F.col("sent") / F.col("width")))
+    keys = keys.join(F.broadcast(keys.agg(width))).withColumn("slice", F.floor(F.col("sent") / F.col("width")))
     writer = F.when(F.col("level") == 0, F.struct("sent", "message_id"))
-    before = Window.partitionBy("hash").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    every = Window.partitionBy("hash")
+    before = every.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        lines.groupBy("hash", "slice")
-        .agg(F.max(writer).alias("last"), F.max("level").alias("quoted"))
-        .withColumn("carried", F.max("last").over(before))
-        .where("quoted = 1")
-        .select("hash", "slice", "carried")
+        keys.groupBy("hash", "slice")
+        .agg(F.max(writer).alias("last"), F.max("level").alias("quoted"), F.count(writer).alias("n"))
+        .withColumns({"carried": F.max("last").over(before), "writers": F.sum("n").over(every)})
+        .where("quoted > 0 and writers > 0")
+        .select("hash", "slice", "carried", "writers")
     )
     earlier = Window.partitionBy("hash", "slice").orderBy("sent").rangeBetween(Window.unboundedPreceding, -1)
-    found = lines.withColumn("near", F.max(writer).over(earlier)).where("level = 1").join(carried, ["hash", "slice"])
+    found = keys.withColumn("near", F.max(writer).over(earlier)).where("level > 0").join(carried, ["hash", "slice"])
     found = found.withColumn("source", F.coalesce("near", "carried")).where("source is not null")
-    votes = found.groupBy("message_id", "source").count()
-    return votes.groupBy("message_id").agg(F.max_by("source.message_id", F.struct("count", "source")).alias("parent_id"))
+    direct = F.col("exact") & (F.col("level") == 1)
+    best = F.struct(direct, -F.col("writers"), -F.col("level"), "source")
+    return found.groupBy("message_id").agg(F.max_by("source.message_id", best).alias("parent_id"))
+
+
+def reply_links(messages: DataFrame) -> DataFrame:
+    """``(message_id, parent_id)`` of each message whose quotes have a source.
+
+    The parent wrote the quoted passage, and itself quoted what stands one level deeper. If
+    there is no such message, it is the latest earlier one that wrote the rarest quoted
+    passage of any level, so a reply to a missing message stays in its conversation. Only
+    messages without a known passage are linked by their rarest quoted line.
+    """
+    whole = materialize(_sources(quoted_keys(messages, single_lines=False)))
+    lines = quoted_keys(messages, single_lines=True).join(whole.select("message_id", F.lit(True).alias("linked")), "message_id", "left")
+    return whole.union(_sources(lines.where("level = 0 or linked is null").drop("linked")))
 
 
 def conversations_without_quotes(messages: DataFrame) -> DataFrame:
