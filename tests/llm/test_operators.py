@@ -164,6 +164,18 @@ def test_repeated_chunks_go_after_the_first(spark, docs, no_docs):
     assert line_chunks.drop_repeated_chunks(no_docs).isEmpty()
 
 
+def test_short_blocks_go_whole_wherever_they_stand(spark):
+    # Made-up documents: each block of two to seven lines stands between different lines of two.
+    rows = []
+    for i in range(60):
+        block = "\n".join(" ".join(words(5000 + 10 * i + j, 4)) for j in range(2 + i % 6))
+        rows += [(2 * i + j, f"top {i} {j}\n{block}\nend {i} {j}") for j in range(2)]
+    got = {r.doc_id: r for r in line_chunks.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i in range(60):
+        assert got[2 * i].text == rows[2 * i][1]
+        assert (got[2 * i + 1].text, got[2 * i + 1].n_lines_removed) == (f"top {i} 1\nend {i} 1", 2 + i % 6)
+
+
 def test_quotes_rebuild_conversations(spark):
     # Made-up messages: two threads, an answer with nested quotes, odd rows.
     rows = [

@@ -1,92 +1,68 @@
 """Remove blocks of lines that repeat across a corpus, such as menus and notices.
 
-Texts are cut into chunks of lines where a rolling hash over two line hashes says so. The
-cut depends on the two lines alone, so a repeated block is cut the same way wherever it
-stands, and lines put before it shift nothing. Chunks of two lines or more that occur
-again are removed after the first occurrence.
+A block of two lines or more repeats where each of its pairs of neighbouring lines does. So
+pairs are compared by a digest of their bytes, wherever they stand, and all lines of a pair
+that occurs again are removed after the first occurrence. No block is cut at its ends.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MEAN_LINES = 4
 
+def line_pairs(docs: DataFrame) -> DataFrame:
+    """``(doc_id, first, digest)`` of every two neighbouring lines, counted from 0.
 
-def line_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
-    """``(doc_id, first, last, hash, chunk)`` of every chunk of several lines.
-
-    ``first`` and ``last`` count lines from 0, and ``chunk`` is the chunk's text. Chunks of
-    white space are left out.
+    Pairs of white space are left out.
     """
-    lines = docs.where("text is not null").select("doc_id", F.split("text", "\n").alias("lines"))
-    hashed = lines.withColumn("h", F.transform("lines", lambda x: F.xxhash64(x)))
-    last_line = F.size("h") - 1
-    ends = F.filter(
-        F.sequence(F.lit(0), last_line),
-        lambda i: (i == last_line) | (F.pmod(F.xxhash64(F.get("h", i - 1), F.get("h", i)), F.lit(mean_lines)) == 0),
-    )
-    cut = hashed.withColumn("ends", ends)
 
-    def chunks(row: Column) -> Column:
-        starts = F.concat(F.array(F.lit(0)), F.transform(row["ends"], lambda e: e + 1))
-        spans = F.zip_with(
-            F.slice(starts, 1, F.size(row["ends"])), row["ends"], lambda a, b: F.struct(a.alias("first"), b.alias("last"))
-        )
-        several = F.filter(spans, lambda c: c["last"] > c["first"])
-        part = lambda items, c: F.slice(row[items], c["first"] + 1, c["last"] - c["first"] + 1)
+    def pairs(lines: Column) -> Column:
+        both = lambda second, i: F.concat(F.get(lines, i), F.lit("\n"), second)
+        digest = lambda pair: F.when(pair.rlike(r"[^\x20\x09-\x0D]"), F.unhex(F.sha2(pair, 256)))
         return F.transform(
-            several,
-            lambda c: F.struct(
-                c["first"].alias("first"),
-                c["last"].alias("last"),
-                F.xxhash64(part("h", c)).alias("hash"),
-                F.array_join(part("lines", c), "\n").alias("chunk"),
-            ),
+            F.slice(lines, 2, F.size(lines)), lambda x, i: F.struct(i.alias("first"), digest(both(x, i)).alias("digest"))
         )
 
-    # The row is bound to a lambda's variable, or Spark would split and hash it for each chunk.
-    # Only the chunks leave it, so its lines are not copied to each of them. A plain explode
-    # would have Spark compute the chunks a second time to see if there are any.
-    found = F.transform(F.array(F.struct("lines", "h", "ends")), chunks)[0]
-    every = cut.select("doc_id", found.alias("chunks")).select("doc_id", F.explode_outer("chunks").alias("c"))
-    return every.select("doc_id", "c.*").where(F.col("chunk").rlike(r"[^\x20\x09-\x0D]"))
+    # The lines are bound to a lambda's variable, or Spark would split the text for each pair. A
+    # plain explode would have Spark compute the pairs a second time to see if there are any.
+    found = F.transform(F.array(F.split("text", "\n")), pairs)[0]
+    every = docs.where("text is not null").select("doc_id", F.explode_outer(found).alias("p"))
+    return every.select("doc_id", "p.*").where("digest is not null")
 
 
-def drop_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
-    """``docs`` with repeated chunks cut from ``text``, and ``n_lines_removed``.
+def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated blocks of lines cut from ``text``, and ``n_lines_removed``.
 
-    Of equal chunks the first of the smallest ``doc_id`` stays. Chunks count as equal when
-    all their bytes are: they are grouped by the text itself. Copies are counted before
-    each shuffle, so a chunk that most documents hold costs one row a task. ``doc_id`` is
-    unique; a document without one neither loses lines nor makes others lose any.
+    Of equal pairs of lines the first of the smallest ``doc_id`` stays, so every line that is
+    removed still stands somewhere earlier. Copies are counted before each shuffle, so a pair
+    that most documents hold costs one row a task. ``doc_id`` is unique; a document without
+    one neither loses lines nor makes others lose any.
     """
-    chunks = line_chunks(docs.select("doc_id", "text").where("doc_id is not null"), mean_lines)
-    check = F.xxhash64("chunk", F.lit("check"))
+    pairs = line_pairs(docs.select("doc_id", "text").where("doc_id is not null"))
     repeated = (
-        chunks.groupBy("hash", "chunk")
-        .agg(F.count("*").alias("n"), F.min("doc_id").alias("keeper"))
+        pairs.groupBy("digest")
+        .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first")).alias("keeper"))
         .where("n > 1")
-        .select("hash", check.alias("check"), "keeper")
+        .select("digest", "keeper")
     )
-    places = chunks.select("doc_id", "first", "last", "hash", check.alias("check"))
-    earlier = Window.partitionBy("doc_id", "hash", "check").orderBy("first")
+    # A pair that overlaps its own first occurrence, as in a run of equal lines, is no copy.
     cuts = (
-        places.join(repeated, ["hash", "check"])
-        .withColumn("turn", F.row_number().over(earlier))
-        .where("turn > 1 or doc_id <> keeper")
+        pairs.join(repeated, "digest")
+        .where("doc_id <> keeper.doc_id or first > keeper.first + 1")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("first", "last")).alias("__cuts"))
+        .agg(F.collect_list("first").alias("firsts"))
+        .select("doc_id", F.array_distinct(F.concat("firsts", F.transform("firsts", lambda i: i + 1))).alias("__cuts"))
     )
-    kept = F.filter(
-        F.split("text", "\n"), lambda x, i: ~F.exists("__cuts", lambda c: (i >= c["first"]) & (i <= c["last"]))
-    )
-    removed = F.aggregate("__cuts", F.lit(0).cast("long"), lambda n, c: n + c["last"] - c["first"] + 1)
+
+    def kept(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__cuts"))
+        return F.array_join(F.transform(numbers, lambda i: F.get(lines, i)), "\n")
+
     joined = docs.drop("n_lines_removed").join(cuts, "doc_id", "left")
     return joined.withColumns(
         {
-            "text": F.when(F.col("__cuts").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
-            "n_lines_removed": F.coalesce(removed, F.lit(0)),
+            "text": F.when(F.col("__cuts").isNull(), F.col("text")).otherwise(F.transform(F.array(F.split("text", "\n")), kept)[0]),
+            "n_lines_removed": F.when(F.col("__cuts").isNull(), 0).otherwise(F.size("__cuts")).cast("long"),
         }
     ).drop("__cuts")
