@@ -223,6 +223,15 @@ def test_phrases_match_greedy_parsing(docs, no_docs):
     assert language.identify_language(docs, no_docs).where("lang_pred <> 'und'").isEmpty()
 
 
+def test_a_language_of_long_texts_is_learned(spark):
+    # Made-up languages: the second one has only texts that are longer than the whole sample.
+    rows = [(i, " ".join(words(i, 100, "abcde")), "x") for i in range(20)]
+    rows += [(100 + i, " ".join(words(100 + i, 9000, "vwxyzäß")), "y") for i in range(3)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.identify_language(made, made).where("lang_pred = 'y'").count() == 3
+    assert all(sum(len(t.encode()) for t in texts) <= language.SAMPLE_BYTES for texts in language.language_samples(made).values())
+
+
 def test_toxicity_finds_the_nearest_examples(spark, docs, no_docs):
     # Made up for the test: one invented word marks the toxic texts.
     rows = [(i, " ".join([*words(i, 40), *["zzgrumpf"] * (i % 4 == 0)])) for i in range(600)]

@@ -114,7 +114,7 @@ class Parser:
 
 
 def language_samples(labelled: DataFrame, lang: str = "lang") -> dict[str, list[str]]:
-    """Up to 16 KB of whole texts for each language: a small table whatever the corpus."""
+    """Up to 16 KB of texts, or of their starts, for each language: a small table whatever the corpus."""
     samples: dict[str, list[str]] = {}
     for row in learning_sample(labelled, labelled, lang, SAMPLE_ROWS, SAMPLE_BYTES).toLocalIterator():
         samples.setdefault(row[lang], []).append(row["text"])

@@ -159,7 +159,7 @@ class ExampleIndex:
 
 
 def example_index(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
-    """An index of up to 2,500 whole texts, 8 MB at most, of each label."""
+    """An index of up to 2,500 texts, 8 MB at most, of each label; texts over 2 MB by their start."""
     labels = labels.select("doc_id", F.when(F.col("toxic").isNotNull(), F.col("toxic") == 1).alias("toxic"))
     rate = labels.agg(F.coalesce(F.avg(F.col("toxic").cast("int")), F.lit(0.0))).first()[0]
     rows = list(learning_sample(docs, labels, "toxic", SAMPLE_ROWS, SAMPLE_BYTES).toLocalIterator())
