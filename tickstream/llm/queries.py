@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickstream.llm import (
     decontaminate,
+    exact_duplicates,
     language,
     line_chunks,
     mixing,
@@ -79,3 +80,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by 90% or more common three-word shingles."""
     return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the one that stays of those with the same text."""
+    return exact_duplicates.duplicate_report(_table(spark, folder, "documents"))
