@@ -19,6 +19,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickstream.operators.sums import exact_sum
+
 PRICE_COLUMNS = ("total", "open", "high", "low", "close")
 SUM_COLUMNS = ("sum_total", "sum_open", "sum_high", "sum_low", "sum_close", "sum_volume")
 
@@ -68,8 +70,8 @@ def total_aggregates() -> list[Column]:
     """n and the six sums of a group of ticks."""
     return [
         F.sum(bar_count()).cast("bigint").alias("n"),
-        *[F.sum(F.coalesce(F.col(c), F.lit(0.0))).alias(f"sum_{c}") for c in PRICE_COLUMNS],
-        F.sum(abs_volume()).alias("sum_volume"),
+        *[exact_sum(F.coalesce(F.col(c), F.lit(0.0))).alias(f"sum_{c}") for c in PRICE_COLUMNS],
+        exact_sum(abs_volume()).alias("sum_volume"),
     ]
 
 

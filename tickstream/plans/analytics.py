@@ -23,6 +23,7 @@ from tickstream.functions.lines import format_line
 from tickstream.functions.timefmt import utc_day
 from tickstream.operators.means import mean_of, ohlc_means, with_profit
 from tickstream.operators.ranking import rank_order, rank_within, top_within
+from tickstream.operators.sums import exact_sum
 from tickstream.operators.totals import (
     abs_volume,
     bar_count,
@@ -97,7 +98,7 @@ def interval_volumes(
     Needs only symbol, the time column and volume.
     """
     placed = windowed(ticks, interval, None, time_col)
-    sums = placed.groupBy("window", "symbol").agg(F.sum(abs_volume()).alias("total_volume"))
+    sums = placed.groupBy("window", "symbol").agg(exact_sum(abs_volume()).alias("total_volume"))
     return flatten_window(sums, interval, None)
 
 
@@ -175,7 +176,7 @@ def horizon_totals(
         .groupBy(F.window(time_col, f"{b} seconds").start.alias("bucket"), "symbol")
         .agg(
             F.sum(bar_count()).cast("bigint").alias("n"),
-            F.sum(F.coalesce(F.col("close"), F.lit(0.0))).alias("sum_close"),
+            exact_sum(F.coalesce(F.col("close"), F.lit(0.0))).alias("sum_close"),
         )
     )
     t = F.unix_seconds(F.col("bucket"))
@@ -194,7 +195,7 @@ def horizon_totals(
         F.explode(F.filter(F.array(*candidates), lambda x: x.isNotNull())).alias("h"),
     )
     totals = placed.groupBy(F.col("h.w").alias("window_seconds"), F.col("h.s").alias("_s"), "symbol").agg(
-        F.sum("n").alias("n"), F.sum("sum_close").alias("sum_close")
+        F.sum("n").alias("n"), exact_sum("sum_close").alias("sum_close")
     )
     return totals.select(
         "window_seconds",
@@ -249,9 +250,9 @@ def sma_crossover(
     is_long = F.col("window_seconds") == long * 60
     both = totals.groupBy("symbol", "window_end").agg(
         F.sum(F.when(is_short, F.col("n"))).alias("n_s"),
-        F.sum(F.when(is_short, F.col("sum_close"))).alias("c_s"),
+        exact_sum(F.when(is_short, F.col("sum_close"))).alias("c_s"),
         F.sum(F.when(is_long, F.col("n"))).alias("n_l"),
-        F.sum(F.when(is_long, F.col("sum_close"))).alias("c_l"),
+        exact_sum(F.when(is_long, F.col("sum_close"))).alias("c_l"),
     )
     means = both.select(
         "symbol",
@@ -379,7 +380,7 @@ def window_market_summary(
     return per_symbol.groupBy(*WINDOW).agg(
         F.count(F.lit(1)).alias("symbols"),
         F.sum("n").cast("bigint").alias("n"),
-        F.sum("sum_volume").alias("total_volume"),
+        exact_sum("sum_volume").alias("total_volume"),
         F.min(key).symbol.alias("top_symbol"),
     )
 
@@ -389,7 +390,7 @@ def volume_share(
 ) -> DataFrame:
     """Each symbol's share of all traded volume in its interval; NULL when that is 0."""
     vols = interval_volumes(ticks, interval, time_col)
-    total = F.sum("total_volume").over(Window.partitionBy("window_start"))
+    total = exact_sum("total_volume", over=Window.partitionBy("window_start"))
     return vols.select(
         *WINDOW,
         "symbol",
@@ -408,9 +409,9 @@ def daily_leaders(ticks: DataFrame, top: int = 5, time_col: str = "ts") -> DataF
         .groupBy(utc_day(F.col(time_col)).alias("day"), "symbol")
         .agg(
             F.sum(bar_count()).alias("n"),
-            F.sum(F.coalesce(F.col("open"), F.lit(0.0))).alias("sum_open"),
-            F.sum(F.coalesce(F.col("close"), F.lit(0.0))).alias("sum_close"),
-            F.sum(abs_volume()).alias("volume"),
+            exact_sum(F.coalesce(F.col("open"), F.lit(0.0))).alias("sum_open"),
+            exact_sum(F.coalesce(F.col("close"), F.lit(0.0))).alias("sum_close"),
+            exact_sum(abs_volume()).alias("volume"),
         )
         .select(
             "day",
@@ -431,7 +432,7 @@ def volume_leaders(ticks: DataFrame, top: int = 20) -> DataFrame:
     row per task) and the top rows are kept per partition before the final merge.
     Columns: rank, symbol, total_volume.
     """
-    totals = ticks.groupBy("symbol").agg(F.sum(abs_volume()).alias("total_volume"))
+    totals = ticks.groupBy("symbol").agg(exact_sum(abs_volume()).alias("total_volume"))
     leaders = totals.orderBy(*rank_order("total_volume")).limit(top)
     ranked = leaders.withColumn(
         "rank", F.row_number().over(Window.orderBy(*rank_order("total_volume"))).cast("bigint")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tickstream.operators.means import mean_of, ohlc_means, with_profit
 from tickstream.operators.ranking import rank_within, top_within
+from tickstream.operators.sums import exact_sum
 from tickstream.operators.totals import bar_count, duration_seconds, flatten_window, windowed
 from tickstream.operators.watermark import batch_window_totals, late_counts, mark_late, on_time_totals
 from tickstream.plans import analytics
@@ -149,9 +150,9 @@ def event_vs_arrival_sma(
     arr = F.col("arr")
     sums = both.groupBy("window", "symbol").agg(
         F.sum(F.when(arr, F.col("c"))).alias("n_a"),
-        F.sum(F.when(arr, F.col("x"))).alias("s_a"),
+        exact_sum(F.when(arr, F.col("x"))).alias("s_a"),
         F.sum(F.when(~arr, F.col("c"))).alias("n_e"),
-        F.sum(F.when(~arr, F.col("x"))).alias("s_e"),
+        exact_sum(F.when(~arr, F.col("x"))).alias("s_e"),
     ).where(F.col("n_a").isNotNull() & F.col("n_e").isNotNull())
     out = sums.select(
         F.col("window.start").alias("window_start"),
