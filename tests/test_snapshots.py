@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tickstream.functions.lines import format_line, line_symbol, line_value
 from tickstream.plans.snapshots import (
-    merge_snapshot_lines,
+    merge_snapshots,
     parse_lines,
     read_snapshot_store,
     read_snapshots,
     snapshot_drift,
+    write_lines,
     write_snapshots,
 )
 
@@ -49,20 +50,21 @@ def test_write_one_file_per_window_and_replace_only_rewritten(spark, tmp_path):
                            ("2024-01-01 00:10:00", "A", 1.0), ("2024-01-01 00:15:00", "A", 5.0)])
     write_snapshots(first, path, "sma_close")
     folders = sorted(f for f in os.listdir(path) if not f.startswith(("_", ".")))
-    assert folders == ["window_end_ms=1704067800000", "window_end_ms=1704068100000"]
+    assert folders == ["1704067800000", "1704068100000"]
     for f in folders:
         assert len([x for x in os.listdir(os.path.join(path, f)) if x.startswith("part-")]) == 1
     back = read_snapshot_store(spark, path).where("folder = '1704067800000'").collect()
     assert sorted((r.line_no, r.line) for r in back) == [(1, "(A,1.0)"), (2, "(B,2.0)"), (3, "(null,3.0)")]
-    untouched = os.path.join(path, "window_end_ms=1704068100000")
+    untouched = os.path.join(path, "1704068100000")
     before = sorted(os.listdir(untouched))
     write_snapshots(result(spark, [("2024-01-01 00:10:00", "C", 9.0)]), path, "sma_close")
     again = {r.folder: r.line for r in read_snapshot_store(spark, path).collect()}
     assert again == {"1704067800000": "(C,9.0)", "1704068100000": "(A,5.0)"}
     assert sorted(os.listdir(untouched)) == before
+    assert sorted(f for f in os.listdir(path) if not f.startswith(".")) == folders
 
 
-def test_read_and_merge_stored_lines(spark):
+def test_read_stored_lines(spark):
     stored = spark.createDataFrame(
         [("profit", "100", 1, "(A,1.0)"), ("profit", "100", 2, "(null,NaN)"),
          ("profit", "1700000000123", 1, "(B,-1.0E-4)"), ("profit", "200", 1, "(C,Infinity)")],
@@ -72,15 +74,23 @@ def test_read_and_merge_stored_lines(spark):
     assert typed[("100", 2)][1] == "null" and typed[("100", 2)][2] != typed[("100", 2)][2]
     assert typed[("1700000000123", 1)] == (1700000000123, "B", -1.0e-4)
     assert typed[("200", 1)][2] == float("inf")
-    fresh = spark.createDataFrame([("100", 1, "(Z,2.0)")], "folder string, line_no int, line string")
-    lines = stored.select("folder", "line_no", "line")
-    merged = merge_snapshot_lines(lines, fresh)
-    rows = {(r.folder, r.line_no): (r.symbol, r.replaced) for r in merged.collect()}
-    assert rows == {("100", 1): ("Z", True), ("1700000000123", 1): ("B", False), ("200", 1): ("C", False)}
-    twice = merge_snapshot_lines(merged.select("folder", "line_no", format_line(F.col("symbol"), F.col("value")).alias("line")), fresh)
-    assert sorted((r.folder, r.line_no, r.symbol) for r in twice.collect()) == sorted(
-        (f, n, s) for (f, n), (s, _) in rows.items()
-    )
+
+
+def test_merge_replaces_recomputed_windows_in_the_store(spark, tmp_path):
+    path = str(tmp_path / "store")
+    stored = [("1704067800000", 2, "(B,1.0)"), ("1704067800000", 1, "(A,2.0)"), ("1700000000123", 1, "(B,-1.0E-4)")]
+    write_lines(spark.createDataFrame(stored, "folder string, line_no int, line string"), path)
+    kept = os.path.join(path, "1700000000123", "part-00000.txt")
+    os.utime(kept, (1, 1))
+    fresh = result(spark, [("2024-01-01 00:10:00", "Z", 9.0), ("2024-01-01 00:15:00", "A", 5.0)])
+    for _ in range(2):
+        merged = merge_snapshots(spark, path, fresh, "sma_close")
+        assert sorted(map(tuple, merged.collect())) == [
+            ("1700000000123", 1, "B", -1.0e-4, False), ("1704067800000", 1, "Z", 9.0, True), ("1704068100000", 1, "A", 5.0, True),
+        ]
+        # The other window's file was not written again, and no staging folder is left.
+        assert os.path.getmtime(kept) == 1
+        assert len([f for f in os.listdir(path) if not f.startswith(".")]) == 3
 
 
 def test_drift_matches_null_symbols(spark):

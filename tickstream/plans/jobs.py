@@ -125,7 +125,7 @@ def replay_to_folders(
     Only the replayed windows' folders under ``path`` are replaced; a second replay
     writes the same folders again. Returns the replayed rows.
     """
-    rows = replay_range(records, start, end, window, slide)
+    rows = materialize(replay_range(records, start, end, window, slide))
     write_snapshots(rows, path, "profit")
     return rows
 

@@ -1,26 +1,29 @@
 """Result snapshots: one text file of ``(SYMBOL,VALUE)`` lines per program and window.
 
-Layout written here::
+Layout::
 
-    <path>/window_end_ms=<epoch millis of the window end>/part-<task>.txt
+    <path>/<epoch millis of the window end>/part-00000.txt
 
-Each window's rows are brought to one task and sorted there (by rank for ranked
-programs, by symbol for the moving average), so a folder holds exactly one file with
-its lines in order, and windows are written in parallel. The write uses dynamic
-partition overwrite: a rewritten window replaces only its own folder, a window
-without rows gets no folder, and every other folder is left as it is. Reading back
-accepts this layout and folders named by the bare number, as older runs wrote them.
+Each window's rows are brought to one task and sorted there (by rank for ranked programs, by
+symbol for the moving average), so a folder holds one file with its lines in order, and
+windows are written in parallel. The files are written to a staging folder and then renamed
+into place, each over the window's earlier file. So a reader sees a window's old lines or its
+new ones, a rewrite changes only its own windows, and a window without rows gets no folder.
 """
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions.lines import NULL_TEXT, format_line, line_symbol, line_value
 from tickstream.plans import analytics
+from tickstream.session import materialize
 
-FOLDER_COLUMN = "window_end_ms"
+RESULT_FILE = "part-00000.txt"
 # Value column of each program's result.
 PROGRAM_METRICS = {"sma": "sma_close", "profit": "profit", "volume": "total_volume"}
 
@@ -47,21 +50,45 @@ def snapshot_lines(result: DataFrame, metric: str) -> DataFrame:
 
 
 def write_snapshots(result: DataFrame, path: str, metric: str) -> None:
-    """Write one text file per window under ``path``, replacing only rewritten windows."""
-    order = _line_order(result, metric)
-    lines = result.select(
-        F.unix_millis("window_end").cast("string").alias(FOLDER_COLUMN),
-        *[c for c in ("rank", "symbol") if c in result.columns],
-        format_line(F.col("symbol"), F.col(metric)).alias("line"),
-    )
-    ordered = lines.repartition(FOLDER_COLUMN).sortWithinPartitions(FOLDER_COLUMN, *order)
-    (
-        ordered.select(FOLDER_COLUMN, "line")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(FOLDER_COLUMN)
-        .text(path)
-    )
+    """Write one text file per window under ``path``, replacing only the windows in ``result``."""
+    write_lines(snapshot_lines(result, metric), path)
+
+
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write ``(folder, line_no, line)`` as one file per folder, over the folder's earlier one.
+
+    A write that is stopped half-way leaves whole files, some old and some new; writing again
+    completes it. Stores that other tools wrote keep files of other names.
+    """
+    staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    ordered = lines.repartition("folder").sortWithinPartitions("folder", "line_no")
+    ordered.select("folder", "line").write.partitionBy("folder").text(staging)
+    _put_in_place(lines.sparkSession, staging, path)
+
+
+def _put_in_place(spark: SparkSession, staging: str, path: str) -> None:
+    """Rename the staged files into their folders under ``path``, then remove the staging folder."""
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    staged = hadoop.Path(staging)
+    files = staged.getFileSystem(conf)
+    context = hadoop.FileContext.getFileContext(files.getUri(), conf)
+    rename = getattr(hadoop, "Options$Rename")
+    over = spark.sparkContext._gateway.new_array(rename, 1)
+    over[0] = rename.OVERWRITE
+
+    def place(file) -> None:
+        folder = hadoop.Path(path, file.getParent().getName().removeprefix("folder="))
+        files.mkdirs(folder)
+        context.rename(file, files.makeQualified(hadoop.Path(folder, RESULT_FILE)), over)
+
+    found, listing = [], files.listFiles(staged, True)
+    while listing.hasNext():
+        file = listing.next().getPath()
+        if file.getName().startswith("part-"):
+            found.append(file)
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(place, found))
+    files.delete(staged, True)
 
 
 def read_snapshot_store(spark: SparkSession, path: str) -> DataFrame:
@@ -76,7 +103,7 @@ def read_snapshot_store(spark: SparkSession, path: str) -> DataFrame:
         .text(path, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file"), "value")
     )
-    folder = F.regexp_extract(F.col("file"), r"/(?:" + FOLDER_COLUMN + r"=)?([^/=]+)/[^/]+$", 1)
+    folder = F.regexp_extract(F.col("file"), r"/([^/]+)/[^/]+$", 1)
     body = F.regexp_replace(F.col("value"), r"\n$", "")
     return files.select(
         folder.alias("folder"),
@@ -106,17 +133,18 @@ def read_snapshots(stored: DataFrame) -> DataFrame:
     )
 
 
-def merge_snapshot_lines(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Upsert fresh window lines into stored ones, replacing whole folders.
+def merge_snapshots(spark: SparkSession, path: str, result: DataFrame, metric: str) -> DataFrame:
+    """Put a program's fresh windows into the store at ``path``; returns the whole store's lines.
 
-    Both inputs have folder, line_no, line. The result holds the fresh lines of every
-    folder they have, and the stored lines of every other folder unchanged. Columns:
-    folder, line_no, symbol, value, replaced. Merging twice gives the same lines.
+    Recomputed windows are replaced whole, every other folder stays untouched, and merging
+    twice leaves the same store. Columns: folder, line_no, symbol, value, replaced (whether
+    the line comes from ``result``).
     """
-    fresh_folders = fresh.select("folder").distinct()
-    kept = stored.join(fresh_folders, "folder", "left_anti").withColumn("replaced", F.lit(False))
-    merged = fresh.withColumn("replaced", F.lit(True)).unionByName(kept.select(*fresh.columns, "replaced"))
-    return parse_lines(merged).select("folder", "line_no", "symbol", "value", "replaced")
+    fresh = materialize(snapshot_lines(result, metric))
+    write_lines(fresh, path)
+    folders = fresh.select("folder", F.lit(True).alias("fresh")).distinct()
+    merged = parse_lines(read_snapshot_store(spark, path)).join(folders, "folder", "left")
+    return merged.select("folder", "line_no", "symbol", "value", F.col("fresh").isNotNull().alias("replaced"))
 
 
 def snapshot_drift(stored: DataFrame, recomputed: DataFrame) -> DataFrame:

@@ -214,7 +214,8 @@ REPLAY_TO = datetime(2025, 6, 3, 6, 0, tzinfo=UTC)
 def replay_range(
     spark: SparkSession, base_dir: str, start: datetime = REPLAY_FROM, end: datetime = REPLAY_TO
 ) -> DataFrame:
-    return jobs.replay_range(tables.read_broker_records(spark, base_dir), start, end)
+    records = tables.read_broker_records(spark, base_dir)
+    return jobs.replay_to_folders(records, start, end, run_dir(spark, "replay"))
 
 
 def event_vs_arrival_sma(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -309,10 +310,11 @@ def backfill_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_snapshots(spark: SparkSession, base_dir: str, program: str = "profit") -> DataFrame:
-    results = snapshots.program_results(_ticks(spark, base_dir))
-    fresh = snapshots.snapshot_lines(results[program], snapshots.PROGRAM_METRICS[program])
+    store = run_dir(spark, f"merge-{program}")
     stored = tables.read_snapshot_lines(spark, base_dir).where(F.col("program") == program)
-    return snapshots.merge_snapshot_lines(stored.select("folder", "line_no", "line"), fresh)
+    snapshots.write_lines(stored.select("folder", "line_no", "line"), store)
+    result = snapshots.program_results(_ticks(spark, base_dir))[program]
+    return snapshots.merge_snapshots(spark, store, result, snapshots.PROGRAM_METRICS[program])
 
 
 def snapshot_drift(spark: SparkSession, base_dir: str) -> DataFrame:
