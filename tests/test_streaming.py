@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-import shutil
 from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
@@ -17,14 +16,17 @@ from tickstream.plans.intake import decoded_lines, decoded_records
 from tickstream.plans.snapshots import parse_lines, read_snapshot_store
 from tickstream.sources.streams import kafka_options, read_landing, read_record_files
 from tickstream.streaming.jobs import (
-    decode_line_stream,
-    decode_record_stream,
-    late_rows,
+    late_records,
+    read_landed_ticks,
+    result_files,
+    start_event_results,
     start_landing,
     start_program,
-    start_results,
+    top_picks,
 )
 
+NOW = {"availableNow": True}
+
 DAY = datetime(2024, 1, 1, tzinfo=timezone.utc)
 RECORD_TYPE = pa.schema(
     [
@@ -48,14 +50,15 @@ def message(symbol, minute, close, second=0):
 
 
 # Batches of (symbol, event minute, close), each arriving in its own 5-minute interval.
-# The out-of-order bar of the third batch is still on time; the bar of the fifth batch
-# is too late for both its windows. The last batch only moves the watermark on.
+# The out-of-order bar of the third batch is still on time. The fourth batch comes right after
+# the one that moved the watermark past minute 10, so its bar of minute 3 is too late for both
+# its windows. The last batch only moves the watermark on.
 BATCHES = [
     (2, [("A", 1, 10.0), ("B", 2, 50.0)]),
     (7, [("A", 6, 20.0)]),
     (12, [("A", 4, 30.0), ("A", 21, 40.0)]),
-    (22, [("A", 22, 60.0)]),
-    (27, [("A", 3, 999.0)]),
+    (22, [("A", 22, 60.0), ("A", 3, 999.0)]),
+    (27, [("B", 23, 70.0)]),
     (62, [("Z", 60, 0.0)]),
 ]
 
@@ -106,54 +109,49 @@ def test_kafka_options():
     }
 
 
-def test_event_time_stream_matches_replay_and_survives_restart(spark, tmp_path):
-    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
-    write_batches(src, BATCHES[:4])
+def test_event_time_windows_close_once_without_late_records(spark, tmp_path):
+    """Results and live top picks over a feed with copies, stopped and started again half-way."""
+    src, ticks, out, picks = (str(tmp_path / n) for n in ("src", "ticks", "out", "picks"))
+    closed = []
+
+    def sma(result, batch_id):
+        closed.extend(result.collect())
+        result_files("sma", out)(result, batch_id)
 
     def run():
-        decoded = decode_record_stream(read_record_files(spark, src, files_per_batch=1))
-        q = start_results("sma", decoded, out, ck, 10, 5, 5, time_col="ts", delay=2, trigger={"availableNow": True})
-        q.awaitTermination(120)
-        return q
+        start_landing(read_record_files(spark, src, files_per_batch=1), ticks, str(tmp_path / "q"), str(tmp_path / "c0")).awaitTermination()
+        feed = read_landed_ticks(spark, ticks, files_per_batch=1)
+        start_event_results("sma", feed, sma, str(tmp_path / "c1"), trigger=NOW).awaitTermination()
+        start_event_results("volume", feed, top_picks("volume", picks), str(tmp_path / "c2"), trigger=NOW).awaitTermination()
 
+    write_batches(src, BATCHES[:4])
+    # The first two records come again in a file of their own.
+    first = pq.read_table(f"{src}/batch-000.parquet")
+    pq.write_table(pa.concat_tables([first, first]), f"{src}/batch-000b.parquet")
+    os.utime(f"{src}/batch-000b.parquet", (1_700_000_005, 1_700_000_005))
+    run()
+    before = len(closed)
+    assert before
+    write_batches(src, BATCHES)
     run()
-    first = lines_by_window(spark, out) if os.path.isdir(out) else {}
-    written = {
-        f: os.path.getmtime(os.path.join(out, f)) for f in os.listdir(out) if f.startswith("window_end_ms=")
-    } if os.path.isdir(out) else {}
-    # Restart from the checkpoint after more input has landed.
-    assert len(os.listdir(src)) == 4
-    tmp_more = str(tmp_path / "more")
-    write_batches(tmp_more, BATCHES)
-    for i in (4, 5):
-        name = f"batch-{i:03d}.parquet"
-        shutil.copyfile(os.path.join(tmp_more, name), os.path.join(src, name))
-        os.utime(os.path.join(src, name), (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
-    q = run()
-    got = lines_by_window(spark, out)
-
     expected = {
-        (millis(5), "A"): 20.0, (millis(5), "B"): 50.0,
-        (millis(10), "A"): 20.0, (millis(10), "B"): 50.0,
-        (millis(15), "A"): 20.0,
-        (millis(25), "A"): 50.0, (millis(30), "A"): 50.0,
+        (5, "A"): 20.0, (5, "B"): 50.0, (10, "A"): 20.0, (10, "B"): 50.0, (15, "A"): 20.0,
+        (25, "A"): 50.0, (25, "B"): 70.0, (30, "A"): 50.0, (30, "B"): 70.0,
     }
-    assert got == expected
-    # Windows written before the stop were not written again after it.
-    for folder, mtime in written.items():
-        assert os.path.getmtime(os.path.join(out, folder)) == mtime
-    assert set(first).issubset(set(got))
-    for folder in os.listdir(out):
-        if folder.startswith("window_end_ms="):
-            assert len([f for f in os.listdir(os.path.join(out, folder)) if f.startswith("part-")]) == 1
-    assert late_rows(q) == 2
-
-    # The batch replay of the same records gives the same windows, plus the sentinel's.
-    records = spark.read.parquet(src)
-    replay = jobs.stream_sma(decoded_records(records)).where("symbol != 'Z'").collect()
-    assert {(int(r.window_end.timestamp() * 1000), r.symbol): r.sma_close for r in replay} == expected
-    drops = jobs.late_drops(decoded_records(records)).collect()
-    assert [(r.symbol, r.dropped) for r in drops] == [("A", 1), ("A", 1)]
+    expected = {(millis(m), symbol): v for (m, symbol), v in expected.items()}
+    assert {(int(r.window_end.timestamp() * 1000), r.symbol): r.sma_close for r in closed} == expected
+    assert len(closed) == len(expected)
+    assert lines_by_window(spark, out) == expected
+
+    got = spark.read.parquet(picks).orderBy("window_end").collect()
+    assert [(int(r.window_end.timestamp() * 1000), r.symbol, r.total_volume) for r in got] == [
+        (millis(5), "B", 50.0), (millis(10), "A", 20.0), (millis(25), "A", 100.0),
+    ] 
+
+    table = spark.read.parquet(ticks)
+    assert table.count() == sum(len(bars) for _, bars in BATCHES)
+    results = spark.createDataFrame(closed)
+    assert sorted((r.window_end.minute, r.symbol, r.late) for r in late_records(table, results).collect()) == [(5, "A", 1), (10, "A", 1)]
 
 
 def test_arrival_time_program_matches_batch_plan(spark, tmp_path):
@@ -164,8 +162,7 @@ def test_arrival_time_program_matches_batch_plan(spark, tmp_path):
     out, qpath, ck = str(tmp_path / "out"), str(tmp_path / "quarantine"), str(tmp_path / "ck")
     prog = start_program("profit", read_record_files(spark, src, files_per_batch=1), out, qpath, ck,
                          trigger={"availableNow": True})
-    prog.results.awaitTermination(120)
-    prog.quarantine.awaitTermination(120)
+    assert prog.awaitTermination(120)
     got = lines_by_window(spark, out)
     batch = jobs.profit_job(decoded_records(spark.read.parquet(src)))
     want = {(int(r.window_end.timestamp() * 1000), r.symbol): r.profit for r in batch.collect()}
@@ -181,8 +178,7 @@ def test_landing_lands_each_record_once(spark, tmp_path):
     table, qpath, ck = str(tmp_path / "ticks"), str(tmp_path / "q"), str(tmp_path / "ck")
     for _ in range(2):
         prog = start_landing(read_record_files(spark, src), table, qpath, ck)
-        prog.results.awaitTermination(120)
-        prog.quarantine.awaitTermination(120)
+        assert prog.awaitTermination(120)
     landed = spark.read.parquet(table)
     assert landed.count() == 5
     assert landed.select("offset").distinct().count() == 5
@@ -200,15 +196,13 @@ def test_lagging_partitions_lose_nothing(spark, tmp_path, data_dir):
             records.where(F.col("partition") == part).coalesce(1).write.mode("append").parquet(src)
     stored = decoded_records(records).cache()
     prog = start_landing(read_record_files(spark, src, files_per_batch=1), table, qpath, str(tmp_path / "ck1"))
-    prog.results.awaitTermination(300)
-    prog.quarantine.awaitTermination(300)
+    assert prog.awaitTermination(300)
     assert spark.read.parquet(table).count() == stored.where("reject_reason is null").count()
     assert spark.read.parquet(qpath).count() == stored.where("reject_reason is not null").count()
     out = str(tmp_path / "out")
     prog = start_program("volume", read_record_files(spark, src, files_per_batch=1), out, f"{qpath}2",
                          str(tmp_path / "ck2"), trigger={"availableNow": True})
-    prog.results.awaitTermination(300)
-    prog.quarantine.awaitTermination(300)
+    assert prog.awaitTermination(300)
     got = lines_by_window(spark, out)
     want = {(int(r.window_end.timestamp() * 1000), r.symbol): r.total_volume for r in jobs.volume_job(stored).collect()}
     assert len(got) == len(want)
@@ -225,9 +219,8 @@ def test_landed_files_volume_job(spark, tmp_path):
         t = (DAY + timedelta(minutes=arrive)).timestamp()
         os.utime(path, (t, t))
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    decoded = decode_line_stream(read_landing(spark, str(landing), files_per_batch=1))
-    q = start_results("volume", decoded, out, ck, batch=5, time_col="arrival_ts", trigger={"availableNow": True})
-    q.awaitTermination(120)
+    lines = read_landing(spark, str(landing), files_per_batch=1)
+    assert start_program("volume", lines, out, str(tmp_path / "q"), ck, trigger=NOW).awaitTermination(120)
     got = lines_by_window(spark, out)
     files = spark.read.text(str(landing), wholetext=True).select(
         F.col("_metadata.file_path").alias("path"),
@@ -244,8 +237,6 @@ def test_landed_files_volume_job(spark, tmp_path):
 
 
 def test_file_program_quarantines_and_reads_each_file_once(spark, tmp_path):
-    from tickstream.streaming.jobs import start_file_program
-
     landing = tmp_path / "landing"
     landing.mkdir()
 
@@ -262,10 +253,9 @@ def test_file_program_quarantines_and_reads_each_file_once(spark, tmp_path):
     for upto in (2, 4):
         for i in range(2, upto):
             drop(i, *BATCHES[i])
-        prog = start_file_program("sma", read_landing(spark, str(landing), 1), out, qpath, ck,
+        prog = start_program("sma", read_landing(spark, str(landing), 1), out, qpath, ck,
                                   trigger={"availableNow": True})
-        prog.results.awaitTermination(120)
-        prog.quarantine.awaitTermination(120)
+        assert prog.awaitTermination(120)
     quarantined = spark.read.parquet(qpath)
     assert quarantined.count() == 4
     assert {r.reject_reason for r in quarantined.collect()} == {"not_json"}
@@ -306,10 +296,10 @@ def test_replay_rewrites_only_its_windows(spark, tmp_path):
     records = spark.read.parquet(src)
     path = str(tmp_path / "profit")
     write_snapshots(jobs.profit_job(decoded_records(records)), path, "profit")
-    before = {f: os.path.getmtime(os.path.join(path, f)) for f in os.listdir(path) if f.startswith("window_end_ms=")}
+    before = {f: os.path.getmtime(os.path.join(path, f)) for f in os.listdir(path) if f.isdigit()}
     start, end = DAY + timedelta(minutes=10), DAY + timedelta(minutes=20)
     rows = jobs.replay_to_folders(records, start, end, path).collect()
-    replayed = {f"window_end_ms={int(r.window_end.timestamp() * 1000)}" for r in rows}
+    replayed = {str(int(r.window_end.timestamp() * 1000)) for r in rows}
     assert replayed and replayed < set(before)
     for f, mtime in before.items():
         changed = os.path.getmtime(os.path.join(path, f)) != mtime
@@ -320,15 +310,30 @@ def test_replay_rewrites_only_its_windows(spark, tmp_path):
     }
 
 
-def test_event_time_program_quarantines_bad_timestamps(spark, tmp_path):
+def test_event_time_landing_quarantines_bad_timestamps(spark, tmp_path):
     src = str(tmp_path / "src")
     # Made-up record whose timestamp cannot be parsed.
     no_time = message("A", 3, 1.0).replace("2024-01-01 00:03:00", "not a time").encode()
     write_batches(src, BATCHES[:2], extra={1: [no_time, b"{"]})
-    out, qpath, ck = str(tmp_path / "out"), str(tmp_path / "q"), str(tmp_path / "ck")
-    prog = start_program("sma", read_record_files(spark, src, files_per_batch=1), out, qpath, ck,
-                         time_col="ts", delay=2, trigger={"availableNow": True})
-    prog.results.awaitTermination(120)
-    prog.quarantine.awaitTermination(120)
-    reasons = sorted(r.reject_reason for r in spark.read.parquet(qpath).collect())
-    assert reasons == ["bad_timestamp", "not_json"]
+    table, qpath, ck = (str(tmp_path / n) for n in ("ticks", "q", "ck"))
+    assert start_landing(read_record_files(spark, src), table, qpath, ck, event_time=True).awaitTermination(120)
+    rows = {r.reject_reason: bytes(r.raw_value) for r in spark.read.parquet(qpath).collect()}
+    assert rows == {"bad_timestamp": no_time, "not_json": b"{"}
+
+
+def test_each_record_is_decoded_once(spark, tmp_path):
+    """One program's ticks, quarantine and results come from one decode of every batch."""
+    src = str(tmp_path / "src")
+    write_batches(src, BATCHES, extra={0: [b"{"]})
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def counted(value):
+        read.add(1)
+        return value
+
+    source = read_record_files(spark, src, files_per_batch=2).withColumn("value", counted("value"))
+    out, qpath, ck = (str(tmp_path / n) for n in ("out", "q", "ck"))
+    assert start_program("profit", source, out, qpath, ck, trigger=NOW).awaitTermination(120)
+    assert read.value == 1 + sum(len(bars) for _, bars in BATCHES)
+    assert lines_by_window(spark, out)

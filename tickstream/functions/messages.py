@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 
 # Column names of a decoded tick, in output order.
 TICK_COLUMNS = ("symbol", "ts", "count", "total", "open", "high", "low", "close", "volume")
+TICK_SCHEMA = (
+    "symbol string, ts timestamp, count int, total double, open double, high double, low double, "
+    "close double, volume double"
+)
 # Numeric fields of the priceData object.
 PRICE_FIELDS = ("total", "open", "high", "low", "close", "volume")
 
@@ -82,11 +86,9 @@ def parse_message_time(text: Column) -> Column:
     return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(MESSAGE_TIME_FORMAT + " Z"))
 
 
-def _parse_whole(text: Column) -> Column:
-    """The text's JSON document; NULL if the text is anything but exactly one document."""
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END_MARK}"]')))
-    whole = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+def _parse_with_mark(text: Column) -> Column:
+    """A JSON array of the text's document and the end mark; NULL if it does not parse."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END_MARK}"]')))
 
 
 def decode_messages(df: DataFrame, text_col: str = "text") -> DataFrame:
@@ -107,16 +109,12 @@ def decode_messages(df: DataFrame, text_col: str = "text") -> DataFrame:
     # A key may repeat in a JSON object; the last one counts.
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(text_col)
-    staged = df.withColumn(
-        "_doc",
-        F.when(
-            F.is_valid_utf8(text),
-            F.coalesce(
-                _parse_whole(text),
-                _parse_whole(F.regexp_replace(text, _NON_FINITE_TOKEN, '$1"$2"')),
-            ),
-        ),
-    )
+    # A column of its own, since two steps read it: so a good message is parsed once.
+    quoted = F.regexp_replace(text, _NON_FINITE_TOKEN, '$1"$2"')
+    parsed = F.when(F.is_valid_utf8(text), F.coalesce(_parse_with_mark(text), _parse_with_mark(quoted)))
+    staged = df.withColumn("_marked", parsed)
+    whole = F.try_variant_get("_marked", "$[1]", "string") == _END_MARK
+    staged = staged.withColumn("_doc", F.when(whole, F.try_variant_get("_marked", "$[0]", "variant")))
     doc = F.col("_doc")
     # One cast of the document to the message shape, and one of priceData to its six
     # fields as text: each is NULL when that part is not a JSON object.

@@ -5,11 +5,6 @@ keeps only the accepted ones. On arrival time (the record timestamp, or a landed
 file's modification time) nothing is ever late, so the final output of the streaming
 job equals one aggregation over all its input; these functions are that plan, and
 ``tickstream.streaming.jobs`` runs the same plan incrementally.
-
-On event time with a watermark, the live stream drops records that arrive after their
-windows closed; ``stream_sma``, ``stream_profit``, ``stream_volume`` and
-``late_drops`` reproduce exactly what the
-stream emits and what it drops, batch by batch, from stored records.
 """
 
 from __future__ import annotations
@@ -19,11 +14,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstream.operators.means import mean_of, ohlc_means, with_profit
-from tickstream.operators.ranking import rank_within, top_within
+from tickstream.operators.means import mean_of
 from tickstream.operators.sums import exact_sum
-from tickstream.operators.totals import bar_count, duration_seconds, flatten_window, windowed
-from tickstream.operators.watermark import batch_window_totals, late_counts, mark_late, on_time_totals
+from tickstream.operators.totals import bar_count, duration_seconds, windowed
 from tickstream.plans import analytics
 from tickstream.plans.intake import accepted, decoded_records
 from tickstream.plans.snapshots import PROGRAM_METRICS, write_snapshots
@@ -162,93 +155,3 @@ def event_vs_arrival_sma(
         mean_of("s_a", "n_a").alias("arrival_sma"),
     )
     return out.withColumn("diff", F.col("arrival_sma") - F.col("event_sma"))
-
-
-# ------------------------------------------------------- event time with watermark
-
-
-def _stream_totals(
-    decoded: DataFrame, window: str | int, slide: str | int | None, batch: str | int, delay: str | int
-) -> DataFrame:
-    parts = materialize(batch_window_totals(accepted(decoded), window, slide, batch))
-    return flatten_window(on_time_totals(mark_late(parts, delay)), window, slide)
-
-
-def stream_sma(
-    decoded: DataFrame,
-    window: str | int = 10,
-    slide: str | int = 5,
-    batch: str | int = 5,
-    delay: str | int = 2,
-) -> DataFrame:
-    """Final output of the event-time moving-average stream with its watermark.
-
-    Columns: window_start, window_end, symbol, n, sma_close.
-    """
-    totals = _stream_totals(decoded, window, slide, batch, delay)
-    return totals.select(*WINDOW, "symbol", "n", mean_of("sum_close").alias("sma_close"))
-
-
-def stream_profit(
-    decoded: DataFrame,
-    window: str | int = 10,
-    slide: str | int = 5,
-    batch: str | int = 5,
-    delay: str | int = 2,
-    top: int | None = None,
-) -> DataFrame:
-    """Final output of the event-time profit-ranking stream: ..., profit, rank."""
-    totals = _stream_totals(decoded, window, slide, batch, delay)
-    means = with_profit(ohlc_means(totals)).select(*WINDOW, "symbol", "n", "profit")
-    return rank_within(means, ["window_start"], "profit", top=top)
-
-
-def stream_volume(
-    decoded: DataFrame,
-    interval: str | int = 5,
-    batch: str | int = 5,
-    delay: str | int = 2,
-    top: int | None = None,
-) -> DataFrame:
-    """Final output of the event-time volume-ranking stream: ..., total_volume, rank."""
-    totals = _stream_totals(decoded, interval, None, batch, delay)
-    vols = totals.select(*WINDOW, "symbol", F.col("sum_volume").alias("total_volume"))
-    return rank_within(vols, ["window_start"], "total_volume", top=top)
-
-
-def stream_top_profit(decoded: DataFrame, **kw) -> DataFrame:
-    """The rank-1 row of each closed window of the profit stream."""
-    totals = _stream_totals(
-        decoded, kw.get("window", 10), kw.get("slide", 5), kw.get("batch", 5), kw.get("delay", 2)
-    )
-    means = with_profit(ohlc_means(totals))
-    return top_within(means, list(WINDOW), "profit")
-
-
-def stream_top_volume(decoded: DataFrame, **kw) -> DataFrame:
-    """The rank-1 row of each closed interval of the volume stream."""
-    totals = _stream_totals(decoded, kw.get("interval", 5), None, kw.get("batch", 5), kw.get("delay", 2))
-    vols = totals.select(*WINDOW, "symbol", F.col("sum_volume").alias("total_volume"))
-    return top_within(vols, list(WINDOW), "total_volume")
-
-
-def late_drops(
-    decoded: DataFrame,
-    window: str | int = 10,
-    slide: str | int = 5,
-    batch: str | int = 5,
-    delay: str | int = 2,
-) -> DataFrame:
-    """Records the event-time moving average dropped as late, per window and symbol.
-
-    A record late for two windows counts in both. Columns: window_start, window_end,
-    symbol, dropped.
-    """
-    parts = materialize(batch_window_totals(accepted(decoded), window, slide, batch))
-    dropped = late_counts(mark_late(parts, delay))
-    return dropped.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "symbol",
-        "dropped",
-    )

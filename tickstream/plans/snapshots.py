@@ -13,17 +13,16 @@ new ones, a rewrite changes only its own windows, and a window without rows gets
 
 from __future__ import annotations
 
-import uuid
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickstream.files import write_staged
 from tickstream.functions.lines import NULL_TEXT, format_line, line_symbol, line_value
 from tickstream.plans import analytics
 from tickstream.session import materialize
 
-RESULT_FILE = "part-00000.txt"
+# Tasks that write result files. Windows are small but many, and Spark would put them into one task.
+WRITERS = 32
 # Value column of each program's result.
 PROGRAM_METRICS = {"sma": "sma_close", "profit": "profit", "volume": "total_volume"}
 
@@ -60,35 +59,8 @@ def write_lines(lines: DataFrame, path: str) -> None:
     A write that is stopped half-way leaves whole files, some old and some new; writing again
     completes it. Stores that other tools wrote keep files of other names.
     """
-    staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    ordered = lines.repartition("folder").sortWithinPartitions("folder", "line_no")
-    ordered.select("folder", "line").write.partitionBy("folder").text(staging)
-    _put_in_place(lines.sparkSession, staging, path)
-
-
-def _put_in_place(spark: SparkSession, staging: str, path: str) -> None:
-    """Rename the staged files into their folders under ``path``, then remove the staging folder."""
-    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
-    staged = hadoop.Path(staging)
-    files = staged.getFileSystem(conf)
-    context = hadoop.FileContext.getFileContext(files.getUri(), conf)
-    rename = getattr(hadoop, "Options$Rename")
-    over = spark.sparkContext._gateway.new_array(rename, 1)
-    over[0] = rename.OVERWRITE
-
-    def place(file) -> None:
-        folder = hadoop.Path(path, file.getParent().getName().removeprefix("folder="))
-        files.mkdirs(folder)
-        context.rename(file, files.makeQualified(hadoop.Path(folder, RESULT_FILE)), over)
-
-    found, listing = [], files.listFiles(staged, True)
-    while listing.hasNext():
-        file = listing.next().getPath()
-        if file.getName().startswith("part-"):
-            found.append(file)
-    with ThreadPoolExecutor(16) as pool:
-        list(pool.map(place, found))
-    files.delete(staged, True)
+    ordered = lines.repartition(WRITERS, "folder").sortWithinPartitions("folder", "line_no").select("folder", "line")
+    write_staged(ordered, path, "folder", lambda folder: f"{folder}/part-00000.txt", "text", over=True)
 
 
 def read_snapshot_store(spark: SparkSession, path: str) -> DataFrame:

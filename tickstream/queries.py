@@ -184,7 +184,7 @@ def _lines_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def land_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return streaming.land_to_end(_records_stream(spark, base_dir), run_dir(spark, "landing"))
+    return streaming.land_to_end(_records_stream(spark, base_dir), run_dir(spark, "landing"))[0]
 
 
 def sma_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -222,30 +222,6 @@ def event_vs_arrival_sma(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.event_vs_arrival_sma(_records(spark, base_dir))
 
 
-def stream_sma(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.stream_sma(_records(spark, base_dir))
-
-
-def stream_profit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.stream_profit(_records(spark, base_dir)).drop("n")
-
-
-def stream_volume(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.stream_volume(_records(spark, base_dir))
-
-
-def stream_top_profit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.stream_top_profit(_records(spark, base_dir))
-
-
-def stream_top_volume(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.stream_top_volume(_records(spark, base_dir))
-
-
-def late_drops(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.late_drops(_records(spark, base_dir))
-
-
 # ---------------------------------------------------------------- landed files
 
 

@@ -1,65 +1,38 @@
 """The programs as Structured Streaming queries.
 
-A program is two queries on one source:
-
-* a quarantine query appending every rejected record, with its raw value and reason,
-  to a Parquet table (the file sink's log makes it exactly-once);
-* a results query, whose ``foreachBatch`` sink writes the ranked windows with
-  ``tickstream.plans.snapshots.write_snapshots``.
-
-By arrival time no record is ever late, however far one partition lags behind another.
-Each batch is landed in a table first, and then every window that it touched is computed
-again from the table and rewritten. By event time a watermark decides what is late; the
-aggregation runs in append mode, which emits a window once, when the watermark passes its
-end, and all its rows in the same batch, so the ranking sees every symbol of a window.
-The checkpoint holds source positions and window state; a restarted query resumes
-from it, and a batch that is re-run after a failure rewrites the same window folders,
-so no window is emitted twice.
+One query lands the feed: it decodes each batch once and adds accepted ticks to a tick table
+and rejected records, with raw value and reason, to a quarantine table, each record once.
+
+By arrival time, the programs' own choice, no record is ever late, however far one partition
+lags behind another. So that same query computes every window that a batch touched again, from
+the tick table, and rewrites its result file.
+
+By event time a second query reads the tick table as it grows. Its watermark decides what is
+late and closes each window once, with all its symbols in the same batch, which ranks them or
+takes the top pick. Copies are already gone there, so the totals are its only state and late
+records are judged by the newest watermark. Checkpoints hold the positions and the window state.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickstream.functions.messages import BAD_TIMESTAMP, TICK_COLUMNS, decode_messages, decode_records
-from tickstream.operators.ranking import rank_within
-from tickstream.operators.totals import duration_text, windowed_totals
+from tickstream.functions.messages import BAD_TIMESTAMP, TICK_COLUMNS, TICK_SCHEMA, decode_messages, decode_records
+from tickstream.operators.ranking import rank_within, top_within
+from tickstream.operators.totals import duration_seconds, duration_text, windowed, windowed_totals
 from tickstream.plans import analytics
 from tickstream.plans.intake import clean_line, is_blank
 from tickstream.plans.snapshots import PROGRAM_METRICS, write_snapshots
 from tickstream.sources.streams import read_kafka
 from tickstream.sources.tables import LINE_KEY, RECORD_KEY
+from tickstream.streaming.landing import add_batch, day_of, landed, schema_of
 
 WINDOW = ("window_start", "window_end")
-
-
-@dataclass
-class Program:
-    """Handles of a running program: its results query and its quarantine query."""
-
-    results: StreamingQuery
-    quarantine: StreamingQuery | None
-
-    def stop(self) -> None:
-        self.results.stop()
-        if self.quarantine is not None:
-            self.quarantine.stop()
-
-    def await_end(self) -> None:
-        """Wait for queries that stop by themselves (``availableNow``); raises what one failed with."""
-        self.results.awaitTermination()
-        if self.quarantine is not None:
-            self.quarantine.awaitTermination()
-
-    def process_all_available(self) -> None:
-        self.results.processAllAvailable()
-        if self.quarantine is not None:
-            self.quarantine.processAllAvailable()
+AVAILABLE_NOW = {"availableNow": True}
 
 
 def with_arrival_time(df: DataFrame, col: str = "arrival_ts") -> DataFrame:
@@ -110,203 +83,183 @@ def source_key(decoded: DataFrame) -> tuple[str, ...]:
     return ()
 
 
-def accepted_ticks(decoded: DataFrame) -> DataFrame:
-    """The ticks as the arrival-time results land them: key, arrival time and tick fields."""
-    rows = decoded.where(F.col("reject_reason").isNull())
-    return rows.select(*source_key(decoded), "arrival_ts", *TICK_COLUMNS)
+def decode_stream(source: DataFrame) -> DataFrame:
+    """Broker records or landed lines, decoded; ``raw_value`` holds the text of rejected ones."""
+    from_lines = "line" in source.columns
+    decoded = decode_line_stream(source) if from_lines else decode_record_stream(source)
+    raw = F.col("raw" if from_lines else "value")
+    where = source_key(decoded) or ("path",)
+    return decoded.select(
+        *where, "arrival_ts", *TICK_COLUMNS, "reject_reason",
+        F.when(F.col("reject_reason").isNotNull() | F.col("ts").isNull(), raw).alias("raw_value"),
+    )
 
 
-def land_batch(rows: DataFrame, path: str, batch_id: int, key: tuple[str, ...]) -> None:
-    """Add a micro-batch to the table at ``path``, each record once.
+def tick_rows(decoded: DataFrame) -> DataFrame:
+    """Accepted rows as the tick table holds them."""
+    return decoded.where(F.col("reject_reason").isNull()).drop("reject_reason", "raw_value")
 
-    With a ``key``, copies inside the batch and of records landed by other batches are
-    left out; copies share their arrival time, so only the batch's days are searched. A
-    batch has a folder of its own, so running it again after a failure replaces it.
-    """
-    day = F.floor(F.unix_micros("arrival_ts") / 86_400_000_000)
-    new = rows.withColumn("arrival_day", day)
-    if key:
-        new = new.dropDuplicates(list(key))
-        landed = landed_rows(rows, path, key)
-        if landed is not None:
-            days = new.select("arrival_day").distinct()
-            others = landed.where(F.col("batch") != batch_id).join(days, "arrival_day", "left_semi")
-            new = new.join(others.select(*key), list(key), "left_anti")
-    new.write.mode("overwrite").partitionBy("arrival_day").parquet(f"{path}/batch={batch_id}")
-
-
-def landed_rows(rows: DataFrame, path: str, key: tuple[str, ...] = ()) -> DataFrame | None:
-    """What ``land_batch`` has put under ``path``; None before its first batch.
-
-    Read with the schema of ``rows``, so a folder of empty batches is a table as well.
-    """
-    columns = rows.select(*key) if key else rows
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.schema)
-    try:
-        return rows.sparkSession.read.schema(f"{schema}, batch long, arrival_day long").parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
 
+def quarantine_rows(decoded: DataFrame, event_time: bool = False) -> DataFrame:
+    """Rejected rows as the quarantine table holds them.
 
-def start_arrival_results(
-    program: str,
-    decoded: DataFrame,
-    output_path: str,
-    checkpoint: str,
-    window: str,
-    slide: str,
-    batch: str,
-    trigger: dict | None,
-) -> StreamingQuery:
-    """The results query by arrival time: no watermark, no late records, no open windows."""
-    key = source_key(decoded)
-    accepted = accepted_ticks(decoded)
-    landed_path = f"{checkpoint}/landed"
-
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        land_batch(df, landed_path, batch_id, key)
-        touched = program_result(program, df, window, slide, batch, "arrival_ts").select("window_start").distinct()
-        span = touched.agg(F.min("window_start"), F.max("window_start")).first()
-        if span[0] is None:
-            return
-        # A window's records lie in the days from its start to its end.
-        length = F.expr(f"interval {batch if program == 'volume' else window}")
-        inside = (F.col("arrival_ts") >= F.lit(span[0])) & (F.col("arrival_ts") < F.lit(span[1]) + length)
-        days = [F.floor(F.unix_micros(t) / 86_400_000_000) for t in (F.lit(span[0]), F.lit(span[1]) + length)]
-        ticks = landed_rows(df, landed_path).where(F.col("arrival_day").between(*days) & inside)
-        result = program_result(program, ticks, window, slide, batch, "arrival_ts")
-        result = result.join(touched, "window_start", "left_semi").select(*result.columns)
-        write_snapshots(rank_batch(program, result), output_path, PROGRAM_METRICS[program])
-
-    writer = accepted.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    return writer.trigger(**(trigger or {"processingTime": batch})).start()
-
-
-def start_quarantine(
-    decoded: DataFrame,
-    path: str,
-    checkpoint: str,
-    key: tuple[str, ...] = RECORD_KEY,
-    raw_col: str = "value",
-    event_time: bool = False,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Append rejected records (key, arrival time, raw value, reason) to a Parquet table.
-
-    With ``event_time`` an accepted record without a timestamp is quarantined as
+    With ``event_time`` an accepted record without a timestamp is there too, as
     ``bad_timestamp``, since an event-time job cannot place it.
     """
     reason = F.col("reject_reason")
     if event_time:
         reason = F.coalesce(reason, F.when(F.col("ts").isNull(), F.lit(BAD_TIMESTAMP)))
     rejects = decoded.withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
-    out = rejects.select(*key, "arrival_ts", F.col(raw_col).alias("raw_value"), "reject_reason")
-    writer = out.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return rejects.drop(*TICK_COLUMNS)
 
 
-def start_results(
-    program: str,
-    decoded: DataFrame,
-    output_path: str,
+def start_landing(
+    source: DataFrame,
+    ticks_path: str,
+    quarantine_path: str,
     checkpoint: str,
-    window: str | int = 10,
-    slide: str | int = 5,
-    batch: str | int = 5,
-    time_col: str = "arrival_ts",
-    delay: str | int | None = None,
     trigger: dict | None = None,
-    dedupe: bool = False,
+    event_time: bool = False,
+    then: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
-    """Start the results query of ``program`` ('sma', 'profit' or 'volume').
-
-    ``time_col`` is the placing time: the record's arrival time (the programs' own
-    choice, see ``start_arrival_results``) or ``ts`` for event time. For event time,
-    ``delay`` is the watermark delay, by default one batch interval, and ``dedupe`` drops
-    copies of a record (same topic, partition and offset) seen within it; by arrival time
-    copies never count. ``trigger`` defaults
-    to one batch per ``batch`` interval.
-    """
-    window, slide, batch = duration_text(window), duration_text(slide), duration_text(batch)
-    if time_col == "arrival_ts":
-        return start_arrival_results(program, decoded, output_path, checkpoint, window, slide, batch, trigger)
-    delay = duration_text(delay) if delay is not None else batch
-    ticks = decoded.where(F.col("reject_reason").isNull() & F.col(time_col).isNotNull())
-    ticks = ticks.withWatermark(time_col, delay)
-    if dedupe:
-        ticks = ticks.dropDuplicatesWithinWatermark(list(RECORD_KEY))
-    result = program_result(program, ticks, window, slide, batch, time_col)
-    metric = PROGRAM_METRICS[program]
+    """Land accepted broker records or lines in a tick table and quarantine the rest.
 
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        write_snapshots(rank_batch(program, df), output_path, metric)
+    Both tables hold each record once: copies (same topic, partition and offset) are left out
+    whether they come in one batch, in a later one or after a restart, and however late they
+    are. ``then(rows, batch_id)`` gets a batch's decoded rows once they have landed, before the
+    batch counts as done; if it fails, the batch runs again and lands nothing twice.
+    """
+    decoded = decode_stream(source)
+    key = source_key(decoded)
 
-    writer = (
-        result.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-    )
-    return writer.trigger(**(trigger or {"processingTime": batch})).start()
+    def land(batch: DataFrame, batch_id: int) -> None:
+        # Kept, so that a record is decoded once for both tables and all results.
+        rows = (batch.dropDuplicates(list(key)) if key else batch).persist()
+        try:
+            days = [r.day for r in rows.select(day_of(F.col("arrival_ts")).alias("day")).distinct().collect()]
+            add_batch(tick_rows(rows), ticks_path, batch_id, key, days)
+            add_batch(quarantine_rows(rows, event_time), quarantine_path, batch_id, key, days)
+            if then:
+                then(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    writer = decoded.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
+    return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
+
+
+def rewrite_touched(
+    program: str, rows: DataFrame, ticks_path: str, output_path: str, window: str, slide: str, batch: str
+) -> None:
+    """Compute every arrival-time window that a batch's rows touched again and rewrite its file."""
+    sizes = (batch, batch) if program == "volume" else (window, slide)
+    ticks = tick_rows(rows)
+    touched = windowed(ticks.select("arrival_ts"), *sizes, "arrival_ts").select(F.col("window.start").alias("window_start"))
+    touched = touched.distinct()
+    first, last = touched.agg(F.min(F.unix_micros("window_start")), F.max(F.unix_micros("window_start"))).first()
+    if first is None:
+        return
+    last += duration_seconds(sizes[0]) * 1_000_000
+    table = landed(rows.sparkSession, ticks_path, schema_of(ticks), range(first // 86_400_000_000, last // 86_400_000_000 + 1))
+    at = F.col("arrival_ts")
+    inside = table.where((at >= F.timestamp_micros(F.lit(first))) & (at < F.timestamp_micros(F.lit(last))))
+    result = program_result(program, inside, window, slide, batch, "arrival_ts")
+    result = result.join(touched, "window_start", "left_semi").select(*result.columns)
+    write_snapshots(rank_batch(program, result), output_path, PROGRAM_METRICS[program])
 
 
 def start_program(
     program: str,
-    records: DataFrame,
+    source: DataFrame,
     output_path: str,
     quarantine_path: str,
     checkpoint: str,
-    batch: int = 5,
-    window: int = 10,
-    slide: int = 5,
-    **kw,
-) -> Program | None:
-    """Run one program by its exact name on a broker stream; an unknown name does nothing.
-
-    ``checkpoint`` is a folder holding one checkpoint per query. With
-    ``time_col="ts"`` (event time) records without a parseable timestamp are
-    quarantined as ``bad_timestamp`` too, since no window can hold them.
+    batch: str | int = 5,
+    window: str | int = 10,
+    slide: str | int = 5,
+    trigger: dict | None = None,
+) -> StreamingQuery | None:
+    """Run one program by its exact name on broker records or landed lines, by arrival time.
+
+    Every ``batch`` interval the windows with new records are written under ``output_path``. The
+    tick table is ``<checkpoint>/ticks``. An unknown name does nothing.
     """
     if program not in PROGRAM_METRICS:
         return None
-    decoded = decode_record_stream(records)
-    trigger = kw.pop("trigger", None)
-    event_time = kw.get("time_col", "arrival_ts") == "ts"
-    q = start_quarantine(
-        decoded, quarantine_path, f"{checkpoint}/quarantine", event_time=event_time, trigger=trigger
-    )
-    r = start_results(
-        program, decoded, output_path, f"{checkpoint}/results", window, slide, batch, trigger=trigger, **kw
-    )
-    return Program(r, q)
+    window, slide, batch = duration_text(window), duration_text(slide), duration_text(batch)
+    ticks_path = f"{checkpoint}/ticks"
+    then = lambda rows, _: rewrite_touched(program, rows, ticks_path, output_path, window, slide, batch)
+    trigger = trigger or {"processingTime": batch}
+    return start_landing(source, ticks_path, quarantine_path, f"{checkpoint}/progress", trigger, then=then)
 
 
-def start_landing(
-    records: DataFrame,
-    table_path: str,
-    quarantine_path: str,
+def start_event_results(
+    program: str,
+    ticks: DataFrame,
+    write: Callable[[DataFrame, int], None],
     checkpoint: str,
+    batch: str | int = 5,
+    window: str | int = 10,
+    slide: str | int = 5,
+    delay: str | int = 2,
     trigger: dict | None = None,
-) -> Program:
-    """Land accepted broker records in a tick table and quarantine the rest.
+) -> StreamingQuery:
+    """Give ``write(result, batch_id)`` each event-time window once, when it closes.
 
-    Both tables hold each record once: copies (same topic, partition and offset) are
-    left out whether they come in one batch, in a later one or after a restart, and
-    however late they are.
+    ``ticks`` is the stream of a tick table (``read_landed_ticks``). A window closes when the
+    newest tick is ``delay`` past its end; a record that comes in a later batch is dropped from
+    it. ``result`` holds all symbols of the windows that closed.
     """
-    decoded = decode_record_stream(records)
-    ticks = accepted_ticks(decoded)
-    rejects = decoded.where(F.col("reject_reason").isNotNull()).select(
-        *RECORD_KEY, "arrival_ts", F.col("value").alias("raw_value"), "reject_reason"
-    )
+    window, slide, batch, delay = map(duration_text, (window, slide, batch, delay))
+    timely = ticks.where(F.col("ts").isNotNull()).withWatermark("ts", delay)
+    result = program_result(program, timely, window, slide, batch, "ts")
+    writer = result.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    # With several stateful steps allowed, Spark judges late records by the watermark before
+    # the newest. There is one step here, so the newest can do. A query keeps its start's settings.
+    conf, setting = ticks.sparkSession.conf, "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = conf.get(setting)
+    conf.set(setting, "false")
+    try:
+        return writer.trigger(**(trigger or {"processingTime": batch})).start()
+    finally:
+        conf.set(setting, before)
+
+
+def read_landed_ticks(spark: SparkSession, ticks_path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The tick table of a landing query as a stream, oldest files first."""
+    reader = spark.readStream.schema(f"arrival_ts timestamp, {TICK_SCHEMA}").option("latestFirst", "false")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.parquet(f"{ticks_path}/day=*")
+
+
+def result_files(program: str, output_path: str) -> Callable[[DataFrame, int], None]:
+    """For ``start_event_results``: one text file for each closed window, ranked."""
+    return lambda result, _: write_snapshots(rank_batch(program, result), output_path, PROGRAM_METRICS[program])
 
-    def start(rows: DataFrame, path: str, name: str) -> StreamingQuery:
-        writer = rows.writeStream.option("checkpointLocation", f"{checkpoint}/{name}")
-        writer = writer.foreachBatch(lambda df, batch_id: land_batch(df, path, batch_id, RECORD_KEY))
-        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
-    return Program(start(ticks, table_path, "ticks"), start(rejects, quarantine_path, "quarantine"))
+def top_picks(program: str, table_path: str) -> Callable[[DataFrame, int], None]:
+    """For ``start_event_results``: append each closed window's best symbol to a table.
+
+    The most profitable symbol (``profit``) or the most traded one (``volume``); of equal ones
+    the first by name. A batch that runs again adds nothing.
+    """
+    metric = PROGRAM_METRICS[program]
+    return lambda result, batch_id: add_batch(top_within(result, WINDOW, metric), table_path, batch_id, time_col="window_end")
+
+
+def late_records(ticks: DataFrame, results: DataFrame, window: str | int = 10, slide: str | int = 5) -> DataFrame:
+    """Bars that event-time windows lost as late: window_start, window_end, symbol, late.
+
+    Compares the tick table with the moving average's closed windows, so the count is complete
+    for any length of run. Windows that have not closed yet are left out.
+    """
+    totals = windowed_totals(ticks, window, slide, "ts").select(*WINDOW, "symbol", "n")
+    kept = results.select("window_end", F.col("symbol").alias("own"), F.col("n").alias("kept"))
+    closed = totals.join(results.agg(F.max("window_end").alias("closed")), F.col("window_end") <= F.col("closed"))
+    same = (closed["window_end"] == kept["window_end"]) & closed["symbol"].eqNullSafe(kept["own"])
+    late = F.col("n") - F.coalesce("kept", F.lit(0))
+    return closed.join(kept, same, "left").select(*[closed[c] for c in (*WINDOW, "symbol")], late.alias("late")).where("late > 0")
 
 
 def start_console_preview(decoded: DataFrame, program: str = "profit", rows: int = 10, time_col: str = "arrival_ts") -> list[StreamingQuery]:
@@ -322,68 +275,28 @@ def start_console_preview(decoded: DataFrame, program: str = "profit", rows: int
     return queries
 
 
-def late_rows(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, over its recent progress."""
-    total = 0
-    for p in query.recentProgress:
-        for op in p.get("stateOperators", []):
-            total += int(op.get("numRowsDroppedByWatermark", 0))
-    return total
-
-
-def start_file_program(
-    program: str,
-    lines: DataFrame,
-    output_path: str,
-    quarantine_path: str,
-    checkpoint: str,
-    batch: int = 5,
-    window: int = 10,
-    slide: int = 5,
-    **kw,
-) -> Program | None:
-    """Run one program on landed files (a ``read_landing`` stream), placed by file time.
-
-    Rejected lines go to the quarantine table with their file path and text; the file
-    source's log makes a restart read no file twice. An unknown name does nothing.
-    """
-    if program not in PROGRAM_METRICS:
-        return None
-    decoded = decode_line_stream(lines)
-    trigger = kw.pop("trigger", None)
-    q = start_quarantine(decoded, quarantine_path, f"{checkpoint}/quarantine", key=source_key(decoded) or ("path",), raw_col="raw", trigger=trigger)
-    r = start_results(
-        program, decoded, output_path, f"{checkpoint}/results", window, slide, batch, trigger=trigger, **kw
-    )
-    return Program(r, q)
-
-
-def run_to_end(program: str, stream: DataFrame, folder: str, batch: int = 5, window: int = 10, slide: int = 5) -> DataFrame:
+def run_to_end(program: str, source: DataFrame, folder: str, batch: int = 5, window: int = 10, slide: int = 5) -> DataFrame:
     """Run a program over all that its source holds now, then stop; returns its result rows.
 
-    ``stream`` holds broker records or landed lines. ``folder`` gets the result files
-    (``results``), the quarantine table (``quarantine``) and the checkpoint; a later run on
-    the same folder reads only what is new. The rows are computed from the ticks that the
-    stream landed, since a result line holds neither window nor bar count.
+    ``folder`` gets the result files (``results``), the quarantine table (``quarantine``) and the
+    checkpoint; a later run on the same folder reads only what is new. The rows are computed from
+    the ticks that landed, since a result line holds neither window nor bar count.
     """
-    from_lines = "line" in stream.columns
-    start = start_file_program if from_lines else start_program
     checkpoint = f"{folder}/checkpoint"
-    start(
-        program, stream, f"{folder}/results", f"{folder}/quarantine", checkpoint, batch, window, slide,
-        trigger={"availableNow": True},
-    ).await_end()
-    decoded = decode_line_stream(stream) if from_lines else decode_record_stream(stream)
-    ticks = landed_rows(accepted_ticks(decoded), f"{checkpoint}/results/landed")
+    start_program(
+        program, source, f"{folder}/results", f"{folder}/quarantine", checkpoint, batch, window, slide, AVAILABLE_NOW
+    ).awaitTermination()
+    ticks = landed(source.sparkSession, f"{checkpoint}/ticks", schema_of(tick_rows(decode_stream(source))))
     sizes = [duration_text(d) for d in (window, slide, batch)]
     return rank_batch(program, program_result(program, ticks, *sizes, "arrival_ts"))
 
 
-def land_to_end(records: DataFrame, folder: str) -> DataFrame:
-    """Land all records that the source holds now under ``folder``; returns the tick table."""
-    start_landing(records, f"{folder}/ticks", f"{folder}/quarantine", f"{folder}/checkpoint").await_end()
-    ticks = accepted_ticks(decode_record_stream(records))
-    return landed_rows(ticks, f"{folder}/ticks").select(*ticks.columns)
+def land_to_end(source: DataFrame, folder: str, event_time: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Land all that the source holds now under ``folder``; returns its tick and quarantine tables."""
+    start_landing(source, f"{folder}/ticks", f"{folder}/quarantine", f"{folder}/checkpoint", event_time=event_time).awaitTermination()
+    decoded = decode_stream(source)
+    tables = (tick_rows(decoded), "ticks"), (quarantine_rows(decoded), "quarantine")
+    return tuple(landed(source.sparkSession, f"{folder}/{name}", schema_of(rows)) for rows, name in tables)
 
 
 def run(
@@ -398,7 +311,7 @@ def run(
     quarantine_path: str,
     checkpoint: str,
     starting_offsets: str = "latest",
-) -> Program | None:
+) -> StreamingQuery | None:
     """Entry point: run a program by its exact, case-sensitive name on broker topics.
 
     ``topics`` is a comma-separated list; batch, window and slide are whole minutes.
