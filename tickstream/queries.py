@@ -23,9 +23,10 @@ from tickstream.operators.totals import normalize_ticks as _normalize
 from tickstream.operators.totals import sliding_totals as _sliding
 from tickstream.operators.totals import tick_totals as _tick_totals
 from tickstream.operators.totals import tumbling_totals as _tumbling
-from tickstream.plans import analytics, intake, jobs, models, preview, progress, snapshots
+from tickstream.plans import analytics, history, intake, jobs, models, preview, progress, snapshots
 from tickstream.session import run_dir
 from tickstream.sources import streams, tables
+from tickstream.streaming import bars, landing, recovery
 from tickstream.streaming import jobs as streaming
 
 UTC = timezone.utc
@@ -39,10 +40,6 @@ def _records(spark: SparkSession, base_dir: str, topics=tables.DEFAULT_TOPICS) -
     return intake.decoded_records(tables.read_broker_records(spark, base_dir), topics)
 
 
-def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return intake.decoded_lines(tables.read_text_lines(spark, base_dir))
-
-
 # ----------------------------------------------------------------- tick history
 
 
@@ -134,6 +131,18 @@ def volume_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.volume_leaders(_ticks(spark, base_dir), 20)
 
 
+def hourly_candles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.candles(_ticks(spark, base_dir))
+
+
+def symbol_silences(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.silences(_ticks(spark, base_dir))
+
+
+def pick_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.pick_backtest(_ticks(spark, base_dir))
+
+
 def result_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.result_lines(analytics.profit_ranking(_ticks(spark, base_dir)), "profit")
 
@@ -152,7 +161,9 @@ def encode_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_subscribed_topics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tables.subscribed_records(tables.read_broker_records(spark, base_dir))
+    records = _records_stream(spark, base_dir).withColumnRenamed("timestamp", "arrival_ts")
+    columns = [*tables.RECORD_KEY, "arrival_ts", "value"]
+    return landing.table_of(records.select(*columns), run_dir(spark, "subscribed"), tables.RECORD_KEY)
 
 
 def decode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -163,8 +174,15 @@ def strict_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     return intake.strict_ticks(_records(spark, base_dir))
 
 
+def stream_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = run_dir(spark, "quarantine")
+    _, rejects = streaming.land_to_end(_records_stream(spark, base_dir), folder, event_time=True)
+    batch = F.window("arrival_ts", "5 minutes").getField("start").alias("batch_start")
+    return rejects.select(*tables.RECORD_KEY, "arrival_ts", batch, F.col("raw_value").alias("value"), "reject_reason")
+
+
 def reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return intake.reject_summary(_records(spark, base_dir))
+    return stream_quarantine(spark, base_dir).groupBy("topic", "reject_reason").agg(F.count("*").alias("records"))
 
 
 def batch_input_rate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -187,6 +205,26 @@ def land_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     return streaming.land_to_end(_records_stream(spark, base_dir), run_dir(spark, "landing"))[0]
 
 
+def land_ticks_restart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stops after the third of eight batches has landed, before it counts as done."""
+    folder = run_dir(spark, "restart")
+    records = tables.read_broker_records(spark, base_dir)
+    records.repartitionByRange(8, "offset", "topic", "partition").write.parquet(f"{folder}/feed")
+    return streaming.land_across_stop(streams.read_record_files(spark, f"{folder}/feed", files_per_batch=1), folder, 2)
+
+
+def current_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = run_dir(spark, "bars")
+    bars.start_bars(_records_stream(spark, base_dir), folder).awaitTermination()
+    return bars.current_bars(spark, folder)
+
+
+def recover_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = run_dir(spark, "recovery")
+    streaming.land_to_end(_records_stream(spark, base_dir), folder)
+    return recovery.recover_console_lines(spark, f"{folder}/ticks", f"{folder}/quarantine")
+
+
 def sma_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return streaming.run_to_end("sma", _records_stream(spark, base_dir), run_dir(spark, "sma"))
 
@@ -226,7 +264,8 @@ def event_vs_arrival_sma(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decode_text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _lines(spark, base_dir)
+    lines = streaming.decode_stream(_lines_stream(spark, base_dir)).drop("raw_value")
+    return landing.table_of(lines, run_dir(spark, "lines"), tables.LINE_KEY)
 
 
 def file_intake_report(spark: SparkSession, base_dir: str) -> DataFrame:

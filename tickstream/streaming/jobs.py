@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +30,7 @@ from tickstream.plans.intake import clean_line, is_blank
 from tickstream.plans.snapshots import PROGRAM_METRICS, write_snapshots
 from tickstream.sources.streams import read_kafka
 from tickstream.sources.tables import LINE_KEY, RECORD_KEY
-from tickstream.streaming.landing import add_batch, day_of, landed, schema_of
+from tickstream.streaming.landing import add_batch, landed, schema_of
 
 WINDOW = ("window_start", "window_end")
 AVAILABLE_NOW = {"availableNow": True}
@@ -120,13 +121,14 @@ def start_landing(
     checkpoint: str,
     trigger: dict | None = None,
     event_time: bool = False,
+    days_by: str = "arrival_ts",
     then: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Land accepted broker records or lines in a tick table and quarantine the rest.
 
     Both tables hold each record once: copies (same topic, partition and offset) are left out
     whether they come in one batch, in a later one or after a restart, and however late they
-    are. ``then(rows, batch_id)`` gets a batch's decoded rows once they have landed, before the
+    are. The tick table's folders are days of ``days_by``. ``then(rows, batch_id)`` gets a batch's decoded rows once they have landed, before the
     batch counts as done; if it fails, the batch runs again and lands nothing twice.
     """
     decoded = decode_stream(source)
@@ -136,9 +138,8 @@ def start_landing(
         # Kept, so that a record is decoded once for both tables and all results.
         rows = (batch.dropDuplicates(list(key)) if key else batch).persist()
         try:
-            days = [r.day for r in rows.select(day_of(F.col("arrival_ts")).alias("day")).distinct().collect()]
-            add_batch(tick_rows(rows), ticks_path, batch_id, key, days)
-            add_batch(quarantine_rows(rows, event_time), quarantine_path, batch_id, key, days)
+            add_batch(tick_rows(rows), ticks_path, batch_id, key, days_by)
+            add_batch(quarantine_rows(rows, event_time), quarantine_path, batch_id, key)
             if then:
                 then(rows, batch_id)
         finally:
@@ -299,6 +300,30 @@ def land_to_end(source: DataFrame, folder: str, event_time: bool = False) -> tup
     return tuple(landed(source.sparkSession, f"{folder}/{name}", schema_of(rows)) for rows, name in tables)
 
 
+class Stopped(Exception):
+    """Raised to stop a landing query on purpose."""
+
+
+def land_across_stop(source: DataFrame, folder: str, after: int) -> DataFrame:
+    """Land a feed in two runs; returns the tick table. A drill for restarts.
+
+    The first run stops when batch ``after`` is in the tables but not in the saved progress, as
+    when a machine fails at that moment. The second run reads that batch again and goes on.
+    """
+
+    def stop(_: DataFrame, batch_id: int) -> None:
+        if batch_id == after:
+            raise Stopped(f"stopped on purpose after batch {after}")
+
+    paths = f"{folder}/ticks", f"{folder}/quarantine", f"{folder}/checkpoint"
+    try:
+        start_landing(source, *paths, then=stop).awaitTermination()
+    except StreamingQueryException as failure:
+        if Stopped.__name__ not in str(failure):
+            raise
+    return land_to_end(source, folder)[0]
+
+
 def run(
     spark: SparkSession,
     program: str,
