@@ -16,6 +16,8 @@ def _normalize(df: pd.DataFrame) -> pd.DataFrame:
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None)
         elif pd.api.types.is_datetime64_any_dtype(s):
             out[c] = s.astype("datetime64[us]")
+        elif s.map(lambda v: isinstance(v, (bytes, bytearray))).any():
+            out[c] = s.map(lambda v: bytes(v).hex() if isinstance(v, (bytes, bytearray)) else None)
     return out
 
 

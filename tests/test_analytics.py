@@ -18,26 +18,25 @@ def ticks(spark, rows):
     return spark.createDataFrame(rows, SCHEMA).withColumn("ts", F.to_timestamp("t")).drop("t")
 
 
-# The five sample bars the programs were documented with.
-SAMPLE = [
-    ("KELP", "2025-06-02 08:33:00", 1, 0.0, 12.0, 14.0, 11.0, 13.0, 500.0),
-    ("MOSS", "2025-06-02 08:33:00", 1, 0.0, 3.0, 3.5, 3.0, 3.5, 80.0),
-    ("FERN", "2025-06-02 08:33:00", 1, 0.0, 7.0, 7.0, 7.0, 7.0, -20.0),
-    ("REED", "2025-06-02 08:33:00", 1, 0.0, 0.5, 0.5, 0.25, 0.25, 300.0),
-    ("KELP", "2025-06-02 08:34:00", 1, 0.0, 13.0, 13.0, 9.0, 10.0, 250.0),
-]
-
-
-def test_sample_means_profit_and_volume(spark):
-    df = ticks(spark, SAMPLE)
-    means = {(r.window_start.minute, r.symbol): r for r in analytics.window_means(df).collect()}
-    assert len(means) == 8
-    kelp = means[(25, "KELP")]
-    assert (kelp.n, kelp.avg_open, kelp.avg_high, kelp.avg_low, kelp.avg_close) == (2, 12.5, 13.5, 10.0, 11.5)
-    ranks = {r.symbol: (r.rank, r.profit) for r in analytics.profit_ranking(df).where("minute(window_start) = 30").collect()}
-    assert ranks == {"MOSS": (1, 0.5), "FERN": (2, 0.0), "REED": (3, -0.25), "KELP": (4, -1.0)}
-    vols = {r.symbol: (r.rank, r.total_volume) for r in analytics.volume_ranking(df, 10).collect()}
-    assert vols == {"KELP": (1, 750.0), "REED": (2, 300.0), "MOSS": (3, 80.0), "FERN": (4, 20.0)}
+def test_a_row_of_several_bars_weighs_as_many(spark):
+    # Sums over three bars beside one bar, all in one window.
+    df = ticks(spark, [("A", "2024-01-01 00:05:00", 3, 0.0, 6.0, 9.0, 3.0, 12.0, 2.0), ("A", "2024-01-01 00:09:59", 1, 0.0, 2.0, 3.0, 1.0, 0.0, 2.0)])
+    row = analytics.window_means(df).where("minute(window_start) = 5").first()
+    assert (row.n, row.avg_open, row.avg_high, row.avg_low, row.avg_close) == (4, 2.0, 3.0, 1.0, 3.0)
+
+
+def test_missing_prices_count_as_zero_and_losses_are_ranked(spark):
+    df = ticks(
+        spark,
+        [
+            ("gain", "2024-01-01 00:05:00", 1, 0.0, 1.0, 1.0, 1.0, 4.0, 0.0),
+            ("no close", "2024-01-01 00:05:00", 1, 0.0, 2.0, 2.0, 2.0, None, 0.0),
+            ("no open", "2024-01-01 00:05:00", None, 0.0, None, 2.0, 2.0, 1.0, 0.0),
+            ("no bars", "2024-01-01 00:05:00", 0, 0.0, 1.0, 1.0, 1.0, 1.0, 0.0),
+        ],
+    )
+    ranks = {r.symbol: (r.rank, r.profit) for r in analytics.profit_ranking(df).where("minute(window_start) = 5").collect()}
+    assert ranks == {"gain": (1, 3.0), "no open": (2, 1.0), "no close": (3, -2.0), "no bars": (4, None)}
 
 
 def test_true_mean_and_counts(spark):

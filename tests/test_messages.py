@@ -11,7 +11,8 @@ import message_rules
 from tickstream.functions.messages import decode_records, encode_ticks
 from tickstream.plans.intake import decoded_lines, file_intake_report, strict_ticks
 
-GOOD = '{"symbol":"KELP","timestamp":"2025-06-02 08:15:00","priceData":{"open":12.5,"high":13.25,"low":12.0,"close":13.0,"volume":-420.5000000000001}}'
+# Made up for the test: no count or total, a quoted number, an exponent, a negative volume, a leap day.
+GOOD = '{"priceData":{"low":0.5,"high":4,"volume":-7.0,"close":"2.25","open":1e0},"timestamp":"2024-02-29 23:59:58","symbol":"Q1"}'
 
 # Made-up messages for the test, one per rule, including malformed ones on purpose.
 MESSAGES = [
@@ -23,7 +24,7 @@ MESSAGES = [
     "null",
     "[1, 2]",
     '"text"',
-    "(BTC," + GOOD + ")",
+    "(Q1," + GOOD + ")",
     '{"symbol":"A"}',
     '{"symbol":"A","priceData":null}',
     '{"symbol":"A","priceData":"{\\"close\\":1}"}',
@@ -49,7 +50,7 @@ MESSAGES = [
     '{"symbol":"A","priceData":{"close":null,"open":null}}',
     '{"symbol":null,"priceData":{"close":1}}',
     '{"priceData":{"close":1}}',
-    '{"symbol":" ltc ","priceData":{"close":1}}',
+    '{"symbol":" q 1 ","priceData":{"close":1}}',
     '{"symbol":"\uff21","priceData":{"close":1}}',
     '{"symbol":"A","venue":"x","seq":5,"priceData":{"close":1,"vwap":2}}',
     '{"symbol":"A","timestamp":"2025-06-03T12:49:00Z","priceData":{"close":1}}',
@@ -114,10 +115,11 @@ def test_decode_follows_rules_on_odd_table(spark, data_dir):
     _check_against_rules(decode_records(df).collect())
 
 
-def test_documented_sample_message(spark):
+def test_absent_fields_have_defaults_and_volume_no_sign(spark):
     r = decode_records(_records(spark, [GOOD])).where("offset = 0").first()
-    assert (r.symbol, r["count"], r.total, r.volume) == ("KELP", 1, 0.0, pytest.approx(420.5))
-    assert r.ts.replace(tzinfo=None).isoformat() == "2025-06-02T08:15:00"
+    assert (r.symbol, r["count"], r.total) == ("Q1", 1, 0.0)
+    assert (r.open, r.high, r.low, r.close, r.volume) == (1.0, 4.0, 0.5, 2.25, 7.0)
+    assert r.ts.replace(tzinfo=None).isoformat() == "2024-02-29T23:59:58"
 
 
 def test_strict_decode_fails_on_a_bad_message(spark):
@@ -137,7 +139,7 @@ def test_text_lines(spark):
         ("f1", 2, "   "),
         ("f1", 3, "\t\r"),
         ("f1", 4, ""),
-        ("f1", 5, "(KELP," + GOOD + ")"),
+        ("f1", 5, "(Q1," + GOOD + ")"),
         ("f1", 6, "\ufffd\ufffd\ufffd"),
         ("f1", 7, GOOD + "   "),
     ]
@@ -153,7 +155,7 @@ def test_text_lines(spark):
 def test_encode_then_decode_gives_normalized_tick(spark):
     ticks = spark.createDataFrame(
         [
-            ("BTC", "2025-06-02 01:33:07.250", 1, None, 8784.81, 8786.95, 8784.8, 8786.94, -18474.365),
+            ("Q1", "2024-02-29 23:59:58.750", 3, None, 0.5, 1.5, -0.25, 1e-7, -6.125),
             (None, "2025-06-02 01:34:00", None, 0.0, None, 1e-4, 1e7, 0.1, None),
         ],
         "symbol string, t string, count int, total double, open double, high double, low double, close double, volume double",
@@ -163,16 +165,16 @@ def test_encode_then_decode_gives_normalized_tick(spark):
     for m in msgs:
         json.loads(m)
     back = decode_records(_records(spark, msgs)).where("offset < 2").orderBy("offset").collect()
-    assert back[0].symbol == "BTC" and back[0].volume == 18474.365 and back[0].total == 0.0
-    assert back[0].ts.replace(tzinfo=None).isoformat() == "2025-06-02T01:33:07"
+    assert (back[0].symbol, back[0]["count"], back[0].volume, back[0].total) == ("Q1", 3, 6.125, 0.0)
+    assert back[0].ts.replace(tzinfo=None).isoformat() == "2024-02-29T23:59:58"
     assert back[1].symbol is None and back[1]["count"] == 1 and back[1].high == 1e-4 and back[1].low == 1e7
 
 
 def test_bad_timestamp_is_rejected_on_event_time_only(spark):
-    from tickstream.plans import jobs
-    from tickstream.plans.intake import decoded_records, reject_summary
+    from tickstream.plans import analytics, jobs
+    from tickstream.plans.intake import accepted, decoded_records, reject_summary
 
-    msgs = [GOOD, GOOD.replace("2025-06-02 08:15:00", "x")]
+    msgs = [GOOD, GOOD.replace("2024-02-29 23:59:58", "x")]
     recs = _records(spark, msgs).where("offset < 2").withColumn(
         "timestamp", F.to_timestamp(F.lit("2025-06-02 09:00:00"))
     )
@@ -181,7 +183,7 @@ def test_bad_timestamp_is_rejected_on_event_time_only(spark):
     assert summary == {("px.bars.live", "bad_timestamp"): 1}
     arrival = jobs.sma_job(decoded).collect()
     assert sorted(r.n for r in arrival) == [2, 2]
-    event = jobs.stream_sma(decoded).collect()
+    event = analytics.sma(accepted(decoded)).collect()
     assert sorted(r.n for r in event) == [1, 1]
 
 

@@ -20,13 +20,13 @@ from tickstream.plans.snapshots import (
 
 
 def test_lines_round_trip(spark):
-    rows = [("BTC", 8785.015), ("XRP", -1.0e-4), (None, 1.0e7), ("A,B", 0.0), ("Z", None), ("N", float("nan"))]
+    rows = [("Q1", 12.375), ("q", -1.0e-4), (None, 1.0e7), ("A,B", 0.0), ("Z", None), ("N", float("nan"))]
     df = spark.createDataFrame(rows, "symbol string, v double")
     out = df.select("symbol", "v", format_line(F.col("symbol"), F.col("v")).alias("line")).withColumns(
         {"s2": line_symbol(F.col("line")), "v2": line_value(F.col("line"))}
     ).collect()
     lines = {r.symbol: r.line for r in out}
-    assert lines["BTC"] == "(BTC,8785.015)" and lines["XRP"] == "(XRP,-1.0E-4)"
+    assert lines["Q1"] == "(Q1,12.375)" and lines["q"] == "(q,-1.0E-4)"
     assert lines[None] == "(null,1.0E7)" and lines["Z"] == "(Z,null)"
     for r in out:
         assert r.s2 == (r.symbol if r.symbol is not None else "null")

@@ -146,7 +146,7 @@ def test_event_time_windows_close_once_without_late_records(spark, tmp_path):
     got = spark.read.parquet(picks).orderBy("window_end").collect()
     assert [(int(r.window_end.timestamp() * 1000), r.symbol, r.total_volume) for r in got] == [
         (millis(5), "B", 50.0), (millis(10), "A", 20.0), (millis(25), "A", 100.0),
-    ] 
+    ]
 
     table = spark.read.parquet(ticks)
     assert table.count() == sum(len(bars) for _, bars in BATCHES)
@@ -337,3 +337,43 @@ def test_each_record_is_decoded_once(spark, tmp_path):
     assert start_program("profit", source, out, qpath, ck, trigger=NOW).awaitTermination(120)
     assert read.value == 1 + sum(len(bars) for _, bars in BATCHES)
     assert lines_by_window(spark, out)
+
+
+def test_bars_do_not_depend_on_order_batches_or_a_restart(spark, tmp_path):
+    from tickstream.streaming.bars import current_bars, latest_bars, start_bars
+
+    # The second batch corrects a bar of the first one, and the third brings an older record late.
+    batches = [(7, [("A", 1, 10.0), ("B", 1, 5.0)]), (12, [("A", 1, 11.0)]), (3, [("A", 1, 9.0), ("A", 70, 1.0)])]
+    src = str(tmp_path / "src")
+    write_batches(src, batches)
+    names = sorted(os.listdir(src))
+    records = spark.read.parquet(src).withColumn("arrival_ts", F.col("timestamp"))
+    want = {(r.symbol, r.ts.minute): (r.close, r.records) for r in latest_bars(decoded_records(records)).collect()}
+    assert want == {("A", 1): (11.0, 3), ("B", 1): (5.0, 1), ("A", 10): (1.0, 1)}
+    for order in ((0, 1, 2), (2, 1, 0), (1, 2, 0, 1)):
+        feed, folder = str(tmp_path / f"feed{order}"), str(tmp_path / f"bars{order}")
+        os.mkdir(feed)
+        for place, i in enumerate(order):
+            # Each batch in a run of its own; in the last order one comes twice.
+            pq.write_table(pq.read_table(f"{src}/{names[i]}"), f"{feed}/{place}.parquet")
+            assert start_bars(read_record_files(spark, feed), folder).awaitTermination(120)
+        assert {(r.symbol, r.ts.minute): (r.close, r.records) for r in current_bars(spark, folder).collect()} == want
+
+
+def test_recovered_lines_leave_the_quarantine_once(spark, tmp_path):
+    from tickstream.streaming.recovery import quarantined, recover_console_lines
+
+    good = message("A", 1, 2.0)
+    # Made-up console lines: good ones, one without a label, one with a broken body; and other rejects.
+    extra = [f"(A,{good})".encode(), f" (,{good}) \n".encode(), b"(A,{)", b"{", None, b"\xc1(A,{})"]
+    src = str(tmp_path / "src")
+    write_batches(src, BATCHES[:2], extra={0: extra})
+    ticks, rejects = str(tmp_path / "ticks"), str(tmp_path / "q")
+    assert start_landing(read_record_files(spark, src), ticks, rejects, str(tmp_path / "ck")).awaitTermination(120)
+    assert quarantined(spark, rejects).count() == 6
+    assert [r.close for r in recover_console_lines(spark, ticks, rejects).collect()] == [2.0, 2.0]
+    for _ in range(2):
+        assert quarantined(spark, rejects).count() == 4
+        landed = spark.read.parquet(ticks)
+        assert landed.count() == landed.select("offset").distinct().count() == 5
+        assert recover_console_lines(spark, ticks, rejects).isEmpty()
