@@ -202,9 +202,12 @@ def candidate_blocks(docs: DataFrame, sets: DataFrame, words: int, percent: int)
         .join(other, "hub")
         .where("a <> b")
         .groupBy("a", "part", "doc_id")
-        .agg(F.collect_set("b").alias("b"), enough.alias("enough"))
+        .agg(F.array_sort(F.collect_set("b")).alias("hubs"), enough.alias("enough"))
         .where("enough")
-        .select("a", F.explode("b").alias("b"))
+        # Linked to the smallest hub alone, as the other hubs are: sets that meet at the same
+        # hubs then have one edge each, and the hubs' own edges are the same for all of them.
+        .select(F.explode(F.concat(F.array("a"), F.expr("slice(hubs, 2, size(hubs))"))).alias("a"), F.col("hubs")[0].alias("b"))
+        .distinct()
     )
     groups = components(edges)
     groups = groups.join(sets, groups.node == sets.doc_id).select("doc_id", "n_shingles", "component")
