@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from tickstream.operators.totals import normalize_ticks, sliding_totals, tick_totals, tumbling_totals

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tickstream.plans.analytics import window_means
 from tickstream.plans.models import next_window_profit_sign, volume_forecast
 from tickstream.plans.preview import console_preview
 
@@ -80,6 +81,11 @@ def test_profit_sign_model_on_stored_ticks(spark, data_dir):
     # Stored bars carry no usable signal, so only the shape of the result is checked.
     assert n > 100 and 0.0 <= accuracy <= 1.0
     assert scored.where("probability < 0 or probability > 1").count() == 0
+    # Every window has a row; one whose mean close is missing or 0 has no prediction.
+    means = window_means(ticks)
+    assert scored.count() == means.count()
+    without = means.where("avg_close is null or avg_close = 0").count()
+    assert without and scored.where("prediction is null and probability is null").count() == without
     train_end = scored.where("split = 'train'").agg(F.max("window_end")).first()[0]
     test_start = scored.where("split = 'test'").agg(F.min("window_end")).first()[0]
     assert train_end < test_start

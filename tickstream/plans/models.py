@@ -13,6 +13,9 @@ per interval, and MLlib fits the model with distributed aggregations.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -66,9 +69,10 @@ def window_features(
 ) -> DataFrame:
     """Per symbol and window: scale-free features and the label of the next window.
 
-    Features: profit, high-low range and high-close distance relative to the mean
-    close, log volume and log bar count. label is 1.0 when the window starting at this window's
-    end has a positive profit, 0.0 when it has not, NULL when it has no bars.
+    Features: profit, high-low range and high-close distance relative to the mean close, log
+    volume and log bar count; the relative ones are NULL where the mean close is NULL or 0.
+    label is 1.0 when the window starting at this window's end has a positive profit, 0.0 when
+    it has not, NULL when it has no bars or no mean.
     """
     totals = windowed_totals(ticks, window, slide, time_col)
     m = totals.select(
@@ -80,13 +84,13 @@ def window_features(
         mean_of("sum_low").alias("l"),
         mean_of("sum_close").alias("c"),
         F.col("sum_volume").alias("v"),
-    ).where(F.col("c").isNotNull() & (F.col("c") != 0))
+    )
     feats = m.select(
         *WINDOW,
         "symbol",
-        ((F.col("c") - F.col("o")) / F.col("c")).alias("rel_profit"),
-        ((F.col("h") - F.col("l")) / F.col("c")).alias("rel_range"),
-        ((F.col("h") - F.col("c")) / F.col("c")).alias("rel_upper"),
+        F.try_divide(F.col("c") - F.col("o"), "c").alias("rel_profit"),
+        F.try_divide(F.col("h") - F.col("l"), "c").alias("rel_range"),
+        F.try_divide(F.col("h") - F.col("c"), "c").alias("rel_upper"),
         F.log1p("v").alias("log_volume"),
         F.log1p(F.greatest(F.col("n"), F.lit(0))).alias("log_n"),
     )
@@ -111,18 +115,20 @@ def next_window_profit_sign(
 
     The model is fitted on windows ending in the first ``train_fraction`` of the time
     span (a time split, so no future window leaks into training) and applied to all.
-    Columns: symbol, window_start, window_end, probability, prediction, label, split.
+    Columns: symbol, window_start, window_end, probability, prediction, label, split. A window
+    without all features, as one with a mean close of 0, has neither probability nor prediction.
     """
-    rows = window_features(ticks, window, slide, time_col)
+    usable = reduce(and_, [F.coalesce(F.abs(f) < float("inf"), F.lit(False)) for f in FEATURES])
+    rows = window_features(ticks, window, slide, time_col).withColumn("usable", usable)
     lo, hi = rows.agg(F.min(F.unix_seconds("window_end")), F.max(F.unix_seconds("window_end"))).first()
     cut = lo + (hi - lo) * train_fraction
     tagged = rows.withColumn(
         "split", F.when(F.unix_seconds("window_end") <= F.lit(cut), F.lit("train")).otherwise(F.lit("test"))
     )
-    train = tagged.where((F.col("split") == "train") & F.col("label").isNotNull())
+    train = tagged.where(F.col("usable") & (F.col("split") == "train") & F.col("label").isNotNull())
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=list(FEATURES), outputCol="raw", handleInvalid="skip"),
+            VectorAssembler(inputCols=list(FEATURES), outputCol="raw", handleInvalid="keep"),
             StandardScaler(inputCol="raw", outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
@@ -132,8 +138,8 @@ def next_window_profit_sign(
     return scored.select(
         "symbol",
         *WINDOW,
-        vector_to_array("probability")[1].alias("probability"),
-        "prediction",
+        F.when(F.col("usable"), vector_to_array("probability")[1]).alias("probability"),
+        F.when(F.col("usable"), F.col("prediction")).alias("prediction"),
         "label",
         "split",
     )

@@ -7,7 +7,6 @@ jobs use, so Parquet column pruning and filter pushdown reach the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Topics the three programs subscribe to by default.
 DEFAULT_TOPICS = ("px.bars.live", "px.bars.replay")
@@ -54,20 +53,3 @@ def read_partition_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_snapshot_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines of earlier result files: program, folder, line_no, line."""
     return read_table(spark, base_dir, "snapshot_lines")
-
-
-def subscribed_records(
-    records: DataFrame, topics: tuple[str, ...] | list[str] = DEFAULT_TOPICS
-) -> DataFrame:
-    """One row per distinct record of the listed topics, as a subscriber receives it.
-
-    Columns: topic, partition, offset, arrival_ts (the record timestamp), value (bytes
-    unchanged). The record key is not read. Rows equal in (topic, partition, offset)
-    are copies of one record; the same value at two offsets stays two records.
-    """
-    picked = records.where(F.col("topic").isin(list(topics))) if topics is not None else records
-    return (
-        picked.select(
-            "topic", "partition", "offset", F.col("timestamp").alias("arrival_ts"), "value"
-        ).dropDuplicates(list(RECORD_KEY))
-    )
