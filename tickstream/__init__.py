@@ -6,7 +6,7 @@ close minus mean open) and traded-volume rankings, over stored history or live
 streams, writing one text result file per window.
 
 Packages: ``functions`` (column expressions: message decoding, time text, result
-lines), ``operators`` (totals, means, rankings, watermarks), ``sources`` (tables and
+lines), ``operators`` (totals, means, rankings), ``sources`` (tables and
 broker/file readers), ``plans`` (the jobs as DataFrame plans), ``streaming`` (the jobs
 as Structured Streaming queries) and ``queries`` (ready-made queries over a table
 folder).

@@ -4,8 +4,7 @@ Each function takes a session and the folder holding the tables (``ticks``,
 ``tick_messages``, ``tick_lines``, ``partition_offsets``, ``snapshot_lines`` as Parquet)
 and returns a DataFrame; nothing is collected. They wire the readers in
 ``tickstream.sources`` to the plans in ``tickstream.plans`` with the programs'
-documented settings: 10-minute windows sliding every 5 minutes, 5-minute batch
-intervals, and a 2-minute watermark for the event-time streams.
+documented settings: 10-minute windows sliding every 5 minutes and 5-minute batch intervals.
 
 Queries that write files (results, landed ticks, quarantine, stream checkpoints) put
 those of each run in a new folder under the session's shared ``spark.checkpoint.dir``.
