@@ -112,7 +112,7 @@ def hard_negatives(
     higher ones come first, of equal ones the smaller id.
 
     Rows without id or label, with a null or non-finite component, or whose scores do not fit
-    59 bits take no part. Shorter vectors are filled up with zeros. Of rows that share an id,
+    58 bits take no part. Shorter vectors are filled up with zeros. Of rows that share an id,
     the one with the smallest label and vector counts. ``is_anchor`` is a condition on ``id``.
     """
     spark = vectors.sparkSession
