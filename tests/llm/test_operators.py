@@ -266,12 +266,49 @@ def test_a_partial_earlier_copy_hides_no_repeated_passage(spark):
     assert {(r.doc_id, r.source_id) for r in got} >= {(3 * i + 2, 3 * i + 1) for i in range(60)}
 
 
-def test_changed_passages_share_a_signature():
-    # Made up for the test: 46 shingles, 37 of them also in the other text.
-    r, width, found = np.random.default_rng(8), passages.PASSAGE_WORDS - passages.SHINGLE + 1, 0
-    for _ in range(1000):
-        one, two = r.integers(0, 1 << 63, (2, width), dtype=np.uint64)
-        two[r.permutation(width) < 37] = 0
-        two = np.where(two == 0, one, two)
-        found += len(np.intersect1d(*(passages.window_signatures(s, width) for s in (one, two)))) > 0
-    assert found >= 950
+def test_changed_passages_are_found(spark):
+    # Made up for the test: two texts share 50 words but for two of them; of every second pair an
+    # earlier text holds 42 of the words.
+    rows, n = [], 300
+    for i in range(n):
+        shared = words(9000 + i, 50)
+        changed = [*shared[:20], "new", *shared[21:23], "newer", *shared[24:]]
+        texts = [words(20000 + i, 40) + shared[:42] * (i % 2), words(30000 + i, 40) + shared, changed + words(40000 + i, 40)]
+        rows += [(3 * i + j, " ".join(t)) for j, t in enumerate(texts)]
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    pairs = {(r.doc_id, r.source_id) for r in got}
+    for part in (0, 1):
+        assert sum((3 * i + 2, 3 * i + 1) in pairs for i in range(part, n, 2)) >= 0.9 * n / 2
+
+
+def test_unchanged_passages_match_brute_force(spark):
+    # Made up for the test: texts are dealt from a few stretches, so many of them share 50 words or more.
+    r = np.random.default_rng(5)
+    stretches = [words(600 + i, int(r.integers(10, 80))) for i in range(40)]
+    texts = [[w for k in r.integers(0, 40, r.integers(0, 25)) for w in stretches[k]] for _ in range(120)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found = defaultdict(list)
+    for row in passages.repeated_passages(spark.createDataFrame([*rows, rows[7]], "doc_id long, text string")).collect():
+        assert row.source_id < row.doc_id
+        found[row.doc_id].append((row.first_word, row.last_word))
+    seen = set()
+    for i, text in enumerate(texts):
+        own = [tuple(text[a : a + 50]) for a in range(len(text) - 49)]
+        for a, stretch in enumerate(own):
+            assert stretch not in seen or any(low <= a and a + 49 <= high for low, high in found[i])
+        seen |= set(own)
+
+
+def test_compact_windows_hold_every_stretch():
+    # Two rows with repeated values: each stretch's signature stands in a window that holds the stretch.
+    r, width = np.random.default_rng(8), 6
+    shingles, at = r.integers(0, 30, 80, dtype=np.uint64) << np.uint64(32), np.array([0, 30, 33, 80])
+    row, signature, first, last = passages.compact_windows(shingles, at, width)
+    for i in range(3):
+        own = shingles[at[i] : at[i + 1]]
+        for start in range(len(own) - width + 1):
+            alone = passages.compact_windows(own[start : start + width], np.array([0, width]), width)[1]
+            for s in alone:
+                k = np.flatnonzero((row == i) & (signature == s))
+                assert len(k) == 1 and first[k[0]] <= start and start + width - 1 <= last[k[0]]
+    assert set(row) == {0, 2}
