@@ -176,6 +176,15 @@ def test_short_blocks_go_whole_wherever_they_stand(spark):
         assert (got[2 * i + 1].text, got[2 * i + 1].n_lines_removed) == (f"top {i} 1\nend {i} 1", 2 + i % 6)
 
 
+def test_repeated_headings_stay(spark):
+    # Made-up documents: one heading is common to all, a notice with a blank line inside to the last two.
+    notice = "all rights\n\nreserved here"
+    texts = ["a b\n\nIntroduction\n\nc d", "e f\n\nIntroduction\n\ng h", f"i\n{notice}\nj", f"k\n{notice}\n\nIntroduction"]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_lines_removed) for r in line_chunks.drop_repeated_chunks(made).collect()}
+    assert got == {**{i: (t, 0) for i, t in enumerate(texts)}, 3: ("k\n\nIntroduction", 3)}
+
+
 def test_quotes_rebuild_conversations(spark):
     # Made-up messages: two threads, an answer with nested quotes, odd rows.
     rows = [
