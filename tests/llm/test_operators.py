@@ -256,6 +256,18 @@ def test_toxicity_finds_the_nearest_examples(spark, docs, no_docs):
     assert toxicity.score_toxicity(no_docs, labels).isEmpty()
 
 
+def test_common_lines_chain_no_candidates(spark):
+    # Made up for the test: each text has three of thirty common lines, and every tenth a near copy.
+    lines = [words(700 + i, 25) for i in range(30)]
+    texts = [sum((lines[i * k % 30] for k in (1, 7, 11)), words(50_000 + i, 150)) for i in range(600)]
+    rows = [*enumerate(texts), *((600 + i, [*texts[i][:100], "new", *texts[i][101:]]) for i in range(0, 600, 10))]
+    made = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
+    blocks = near_duplicates.candidate_blocks(made, near_duplicates.first_of_set(made, 5), 5, 80)
+    assert max(r["count"] for r in blocks.groupBy("candidate").count().collect()) < 60
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(made).collect()}
+    assert got == {i: i - 600 if i >= 600 else i for i, _ in rows}
+
+
 def test_repeated_passages_are_found(docs, no_docs):
     got = {(r.doc_id, r.source_id): (r.first_word, r.last_word) for r in passages.repeated_passages(docs).collect()}
     assert got[1, 0] == (0, 119)
