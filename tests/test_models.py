@@ -102,3 +102,19 @@ def test_console_preview_prints_three_stages(spark, data_dir, capsys):
     for r in out:
         by_stage.setdefault(r.stage, []).append(r.row_no)
     assert {k: sorted(v) for k, v in by_stage.items()} == {s: list(range(1, 11)) for s in ("ticks", "totals", "results")}
+
+
+def test_console_preview_decodes_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(symbol):
+        seen.add(1)
+        return symbol
+
+    # Made-up ticks: a minute apart.
+    ticks = spark.range(30).selectExpr(
+        "'AB' symbol", "timestamp_seconds(id * 60) arrival_ts", "id offset", "1 count", "string(null) reject_reason",
+        *(f"double(id) {c}" for c in ("total", "open", "high", "low", "close", "volume")),
+    )
+    out = console_preview(ticks.withColumn("symbol", F.udf(count, "string")("symbol")), rows=3, show=True).collect()
+    assert (len(out), seen.value) == (9, 30)
