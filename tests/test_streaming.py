@@ -377,3 +377,19 @@ def test_recovered_lines_leave_the_quarantine_once(spark, tmp_path):
         landed = spark.read.parquet(ticks)
         assert landed.count() == landed.select("offset").distinct().count() == 5
         assert recover_console_lines(spark, ticks, rejects).isEmpty()
+
+
+def test_restart_drill_cuts_a_large_feed_into_many_files(spark, tmp_path, monkeypatch):
+    from tickstream import queries
+
+    # Made-up messages.
+    rows = spark.range(400).selectExpr(
+        "binary(null) key", """binary('{"symbol":"AB","timestamp":"2025-06-03 00:00:00"}') value""", "'px.bars.live' topic",
+        "0 partition", "id offset", "timestamp_seconds(id) timestamp", "0 timestampType",
+    )
+    rows.write.parquet(f"{tmp_path}/tick_messages.parquet")
+    monkeypatch.setattr(queries, "FEED_FILE_ROWS", 20)
+    monkeypatch.setattr(queries, "run_dir", lambda *_: f"{tmp_path}/run")
+    landed = queries.land_ticks_restart(spark, str(tmp_path)).count() + spark.read.parquet(f"{tmp_path}/run/quarantine/day=*").count()
+    assert landed == 400
+    assert len(list((tmp_path / "run/feed").glob("*.parquet"))) == 24
