@@ -302,6 +302,38 @@ def test_changed_passages_are_found(spark):
         assert sum((3 * i + 2, 3 * i + 1) in pairs for i in range(part, n, 2)) >= 0.9 * n / 2
 
 
+def test_changed_passages_are_found_between_partial_copies(spark):
+    # Made up for the test: two texts share 50 words but for two of them, and texts that hold only the
+    # first or the last 32 of these words stand before and between them.
+    rows, n = [], 60
+    for i in range(n):
+        shared = words(110_000 + i, 50)
+        changed = [*shared[:20], "new", *shared[21:23], "newer", *shared[24:]]
+        fill = [words(120_000 + 20 * i + k, 30) for k in range(14)]
+        parts = [fill[k] + (shared[18:] if k % 2 else shared[:32]) + fill[k + 1] for k in range(0, 11)]
+        rows += [*parts[:5], fill[12] + shared, *parts[5:], changed + fill[13]]
+    made = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], "doc_id long, text string")
+    pairs = {(r.doc_id, r.source_id) for r in passages.repeated_passages(made).collect()}
+    assert sum((13 * i + 12, 13 * i + 5) in pairs for i in range(n)) >= 0.95 * n
+
+
+def test_every_window_is_compared_with_all_before_it():
+    # Made up for the test: windows are cut from a few texts, some words changed, and compared one by one.
+    r, width, share = np.random.default_rng(4), 8, 0.75
+    texts = r.integers(1, 2**32, (4, 40), dtype=np.uint64)
+    cut = [(k, a) for k, a in zip(r.integers(0, 4, 60), r.integers(0, 25, 60))]
+    windows = [np.where(r.random(15) < 0.15, r.integers(1, 2**32, 15, dtype=np.uint64), texts[k, a : a + 15]) for k, a in cut]
+    links = passages.window_links(np.concatenate(windows), np.arange(61) * 15, width, share)
+    group, kept = list(range(60)), set(zip(*links.tolist()))
+    for a, b in kept:
+        group = [group[b] if g == group[a] else g for g in group]
+    for i, window in enumerate(windows):
+        for start in range(15 - width + 1):
+            holds = [j for j in range(i) if np.isin(window[start : start + width], windows[j]).sum() >= share * width]
+            assert not holds or (i, holds[0]) in kept
+            assert all(group[j] == group[i] for j in holds)
+
+
 def test_unchanged_passages_match_brute_force(spark):
     # Made up for the test: texts are dealt from a few stretches, so many of them share 50 words or more.
     r = np.random.default_rng(5)
